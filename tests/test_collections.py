@@ -1,0 +1,6 @@
+from docfold.plans import collections as plans
+from tests.compare import assert_same_rows
+
+
+def test_live_document_counts_matches_sql(spark, sf001):
+    assert_same_rows(plans.live_document_counts(spark, sf001), plans.LIVE_DOCUMENT_COUNTS_SQL, sf001)
