@@ -29,6 +29,8 @@ def _norm(v, digits):
         return None if math.isnan(v) else round(v, digits)
     if isinstance(v, decimal.Decimal):
         return round(float(v), digits)
+    if isinstance(v, dict):
+        return tuple(_norm(x, digits) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, (bytes, bytearray, memoryview)):
