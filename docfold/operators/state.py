@@ -14,15 +14,24 @@ ROUTED_COLUMNS = ["destination", "key", "topic", "partition", "offset", "timesta
                   "value", "is_delete"]
 
 
-def routed_changes(records: DataFrame, require_key: bool = True,
+def routed_changes(records: DataFrame, require_key: bool = True, strict: bool = True,
                    keep_payload: bool = False, extra: Sequence[str] = ()) -> DataFrame:
-    """Records that pass every routing and delete check, with destination and
-    delete flag. Incoming tombstones and error rows are left out, and so are
-    null keys unless ``require_key`` is false."""
-    insp = inspect_records(records, keep_payload=keep_payload).filter(F.col("status") == OK)
+    """Records that route, with their destination and delete flag.
+
+    Incoming tombstones and rows failing a check are left out, and so are
+    null keys unless ``require_key`` is false. With ``strict`` every check of
+    the routing and delete chain must pass; otherwise only the routing checks
+    count, a non-string delete flag is kept, and such a row is not a delete.
+    """
+    insp = inspect_records(records, keep_payload=keep_payload)
+    if strict:
+        insp = insp.filter(F.col("status") == OK)
+    else:
+        insp = (insp.filter(~F.col("is_tombstone") & F.col("route_error").isNull())
+                .withColumn("is_delete", F.coalesce(F.col("is_delete"), F.lit(False))))
     if require_key:
         insp = insp.filter(F.col("key").isNotNull())
-    cols = ROUTED_COLUMNS + list(extra) + (["_payload"] if keep_payload else [])
+    cols = ROUTED_COLUMNS + list(extra) + (["_payload", "payload_type"] if keep_payload else [])
     return insp.select(*cols)
 
 
