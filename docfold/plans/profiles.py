@@ -448,7 +448,7 @@ def sample_changes_for_audit(spark: SparkSession, tables_dir: str, fraction: flo
     with probability ``fraction``, decided by a hash of the position and seed,
     so any split of the log gives the same sample."""
     routed = routed_changes(_log(spark, tables_dir), strict=False, require_key=False)
-    u = (F.xxhash64(F.lit(seed), "topic", "partition", "offset") & F.lit((1 << 53) - 1)) \
+    u = F.pmod(F.xxhash64(F.lit(seed), "topic", "partition", "offset"), F.lit(1 << 53)) \
         / F.lit(float(1 << 53))
     return (routed.filter(u < F.lit(fraction))
             .select("destination", "topic", "partition", "offset", "value").distinct())
