@@ -60,3 +60,23 @@ def running_max_before(df: DataFrame, group_cols: Sequence[str], order_col: str,
     carried = block_max.select(*group, "_blk", F.max("_bmax").over(earlier).alias("_max_before"))
     joined = rows.join(carried, group + ["_blk"], "left")
     return joined.select(*df.columns, F.greatest("_max_in", "_max_before").alias(out))
+
+
+def last_known_before(df: DataFrame, group_cols: Sequence[str], order_col: str,
+                      value_col: str, out: str, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``out``: ``value_col`` of the latest row of the same group with a
+    lower ``order_col`` among rows where it is not null (an as-of lookup)."""
+    group = list(group_cols)
+    blocked = _blocked(df, order_col, block_size)
+    within = (Window.partitionBy(*group, "_blk").orderBy(order_col)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    rows = blocked.withColumn("_in", F.last(value_col, ignorenulls=True).over(within))
+    block_last = (blocked.filter(F.col(value_col).isNotNull()).groupBy(*group, "_blk")
+                  .agg(F.max(F.struct(F.col(order_col).alias("o"), F.col(value_col).alias("v")))
+                       .alias("_last")))
+    earlier = (Window.partitionBy(*group).orderBy("_blk")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carried = block_last.select(*group, "_blk",
+                                F.last("_last", ignorenulls=True).over(earlier)["v"].alias("_before"))
+    joined = rows.join(carried, group + ["_blk"], "left")
+    return joined.select(*df.columns, F.coalesce("_in", "_before").alias(out))

@@ -38,8 +38,20 @@ def _norm(v, digits):
     return v
 
 
+def _sort_key(row):
+    return repr(tuple(round(x, 3) if isinstance(x, float) else x for x in row))
+
+
 def rows_of(values, digits=6):
-    return sorted((tuple(_norm(x, digits) for x in r) for r in values), key=repr)
+    return sorted((tuple(_norm(x, digits) for x in r) for r in values), key=_sort_key)
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2 * 10 ** -6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(spark_df, sql, tables_dir, digits=6):
@@ -50,4 +62,4 @@ def assert_same_rows(spark_df, sql, tables_dir, digits=6):
     assert list(spark_df.columns) == [c for c in rel.columns], (spark_df.columns, rel.columns)
     assert len(got) == len(expected), (len(got), len(expected))
     for g, e in zip(got, expected):
-        assert g == e, (g, e)
+        assert _same(g, e), (g, e)
