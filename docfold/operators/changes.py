@@ -7,13 +7,17 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docfold.functions.json import is_java_blank
+from docfold.functions.names import destination_name
 from docfold.operators.checks import DELETE_FLAG
+from docfold.operators.ordered import last_known_before
 
 # Operations of relational change events: snapshot read, insert, update use
 # the after image; delete uses the before image. Anything else is an error.
 UPSERT_OPS = ("r", "c", "u")
 DELETE_OP = "d"
-BAD_OP, NO_IMAGE = "BAD_OP", "NO_IMAGE"
+VALID_OPS = (*UPSERT_OPS, DELETE_OP)
+BAD_OP, NO_IMAGE, NO_ID, MISSING_ROUTING = "BAD_OP", "NO_IMAGE", "NO_ID", "MISSING_ROUTING"
 
 # Offset given to snapshot records so that any later change wins.
 SNAPSHOT_OFFSET = -1
@@ -80,3 +84,48 @@ def snapshot_to_records(df: DataFrame, topic: str, key_cols: Sequence[str],
         F.lit(SNAPSHOT_OFFSET).cast("bigint").alias("offset"),
         F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("value"),
     )
+
+
+def routable_image(image: Column) -> Column:
+    """Both routing fields of a row image are present and not Java blank."""
+    p, r = image["project_name"], image["resource_name"]
+    return p.isNotNull() & r.isNotNull() & ~is_java_blank(p) & ~is_java_blank(r)
+
+
+def invalid_reason(op: Column, before: Column, after: Column) -> Column:
+    """Why a change event cannot be applied, or null: BAD_OP, NO_IMAGE, NO_ID,
+    MISSING_ROUTING (a delete may take its routing from earlier events)."""
+    image = chosen_image(op, before, after)
+    return (F.when(op.isNull() | ~op.isin(*VALID_OPS), F.lit(BAD_OP))
+            .when(image.isNull(), F.lit(NO_IMAGE))
+            .when(image["id"].isNull(), F.lit(NO_ID))
+            .when((op != DELETE_OP) & ~routable_image(image), F.lit(MISSING_ROUTING)))
+
+
+def routed_row_events(events: DataFrame) -> DataFrame:
+    """Applicable change events keyed by image id with their destination.
+
+    A delete whose image lacks routing fields takes the destination of the
+    same id's latest earlier routable insert, update or read. Columns: id,
+    lsn, destination, is_delete, document_json, reason (null when routable).
+    """
+    op = F.col("op")
+    image = chosen_image(op, F.col("before"), F.col("after"))
+    reason = invalid_reason(op, F.col("before"), F.col("after"))
+    staged = events.select("lsn", "op", image.alias("_img"), reason.alias("reason"),
+                           F.col("after.document_json").alias("document_json"))
+    own = F.when(F.col("reason").isNull() & routable_image(F.col("_img")),
+                 destination_name(F.col("_img.project_name"), F.col("_img.resource_name")))
+    keyed = staged.select(
+        F.col("_img.id").alias("id"), "lsn", (op == DELETE_OP).alias("is_delete"), "reason",
+        own.alias("_own"), F.when(op != DELETE_OP, own).alias("_upsert_dest"), "document_json")
+    valid = keyed.filter(F.col("reason").isNull()).distinct()
+    needs = valid.filter(F.col("is_delete") & F.col("_own").isNull())
+    inherited = last_known_before(valid.select("id", "lsn", "_upsert_dest"),
+                                  ["id"], "lsn", "_upsert_dest", "_inherited")
+    resolved = (valid.join(inherited.select("id", "lsn", "_inherited")
+                           .join(needs.select("id", "lsn"), ["id", "lsn"], "left_semi"),
+                           ["id", "lsn"], "left")
+                .withColumn("destination", F.coalesce("_own", "_inherited"))
+                .withColumn("reason", F.when(F.col("destination").isNull(), F.lit(MISSING_ROUTING))))
+    return resolved.select("id", "lsn", "destination", "is_delete", "document_json", "reason")

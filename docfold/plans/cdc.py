@@ -4,21 +4,17 @@ built from row images."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docfold.functions.json import is_java_blank
 from docfold.functions.names import destination_name
 from docfold.functions.time import seconds_between, utc_date
 from docfold.operators.changes import (
-    BAD_OP, DELETE_OP, NO_IMAGE, UPSERT_OPS, chosen_image, flatten_changes,
+    DELETE_OP, VALID_OPS, chosen_image, flatten_changes, invalid_reason, routable_image,
+    routed_row_events,
 )
-from docfold.operators.ordered import last_known_before
 from docfold.sources.tables import read_table
 
-VALID_OPS = (*UPSERT_OPS, DELETE_OP)
-NO_ID, MISSING_ROUTING = "NO_ID", "MISSING_ROUTING"
-
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "row_changes")
@@ -99,16 +95,11 @@ SELECT id, lsn, op, op = 'd' AS is_deleted,
 FROM w"""
 
 
-def _routable(image: Column) -> Column:
-    p, r = image["project_name"], image["resource_name"]
-    return p.isNotNull() & r.isNotNull() & ~is_java_blank(p) & ~is_java_blank(r)
-
-
 def cdc_change_counts_per_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change events per destination built from the row image, by kind."""
     ev = _events(spark, tables_dir).filter(F.col("op").isin(*VALID_OPS))
     image = chosen_image(F.col("op"), F.col("before"), F.col("after"))
-    rows = ev.select("lsn", "op", image.alias("_img")).filter(_routable(F.col("_img")))
+    rows = ev.select("lsn", "op", image.alias("_img")).filter(routable_image(F.col("_img")))
     rows = _once(rows, "op", destination_name(F.col("_img.project_name"), F.col("_img.resource_name"))
                  .alias("destination"), F.col("_img.id").alias("id"))
     op = F.col("op")
@@ -186,16 +177,6 @@ SELECT tx_id, count(*) AS events, min(lsn) AS first_lsn, max(lsn) AS last_lsn,
 FROM e GROUP BY tx_id"""
 
 
-def invalid_reason(op: Column, before: Column, after: Column) -> Column:
-    """Why a change event cannot be applied, or null: BAD_OP, NO_IMAGE, NO_ID,
-    MISSING_ROUTING (a delete may take its routing from earlier events)."""
-    image = chosen_image(op, before, after)
-    return (F.when(op.isNull() | ~op.isin(*VALID_OPS), F.lit(BAD_OP))
-            .when(image.isNull(), F.lit(NO_IMAGE))
-            .when(image["id"].isNull(), F.lit(NO_ID))
-            .when((op != DELETE_OP) & ~_routable(image), F.lit(MISSING_ROUTING)))
-
-
 def cdc_invalid_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change events that cannot be applied, with the first reason."""
     ev = _events(spark, tables_dir)
@@ -218,35 +199,6 @@ r AS (SELECT lsn, op, CASE
 SELECT lsn, op, reason FROM r WHERE reason IS NOT NULL"""
 
 
-def routed_row_events(events: DataFrame) -> DataFrame:
-    """Applicable change events keyed by image id with their destination.
-
-    A delete whose image lacks routing fields takes the destination of the
-    same id's latest earlier routable insert, update or read. Columns: id,
-    lsn, destination, is_delete, document_json, reason (null when routable).
-    """
-    op = F.col("op")
-    image = chosen_image(op, F.col("before"), F.col("after"))
-    reason = invalid_reason(op, F.col("before"), F.col("after"))
-    staged = events.select("lsn", "op", image.alias("_img"), reason.alias("reason"),
-                           F.col("after.document_json").alias("document_json"))
-    own = F.when(F.col("reason").isNull() & _routable(F.col("_img")),
-                 destination_name(F.col("_img.project_name"), F.col("_img.resource_name")))
-    keyed = staged.select(
-        F.col("_img.id").alias("id"), "lsn", (op == DELETE_OP).alias("is_delete"), "reason",
-        own.alias("_own"), F.when(op != DELETE_OP, own).alias("_upsert_dest"), "document_json")
-    valid = keyed.filter(F.col("reason").isNull()).distinct()
-    needs = valid.filter(F.col("is_delete") & F.col("_own").isNull())
-    inherited = last_known_before(valid.select("id", "lsn", "_upsert_dest"),
-                                  ["id"], "lsn", "_upsert_dest", "_inherited")
-    resolved = (valid.join(inherited.select("id", "lsn", "_inherited")
-                           .join(needs.select("id", "lsn"), ["id", "lsn"], "left_semi"),
-                           ["id", "lsn"], "left")
-                .withColumn("destination", F.coalesce("_own", "_inherited"))
-                .withColumn("reason", F.when(F.col("destination").isNull(), F.lit(MISSING_ROUTING))))
-    return resolved.select("id", "lsn", "destination", "is_delete", "document_json", "reason")
-
-
 def cdc_rows_to_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live documents per destination built from relational change events."""
     routed = routed_row_events(_events(spark, tables_dir)).filter(F.col("reason").isNull())

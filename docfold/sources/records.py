@@ -47,8 +47,26 @@ def read_records(spark: SparkSession, path: str, format: str = "parquet",
         reader = spark.readStream if streaming else spark.read
         raw = reader.format("kafka").options(**options).load()
         return from_kafka(raw)
-    reader = spark.readStream if streaming else spark.read
-    return reader.format(format).schema(RECORD_SCHEMA).options(**options).load(path)
+    if streaming:
+        path = streamable_path(spark, path)
+        return spark.readStream.format(format).schema(RECORD_SCHEMA).options(**options).load(path)
+    return spark.read.format(format).schema(RECORD_SCHEMA).options(**options).load(path)
+
+
+def streamable_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts.
+
+    The stream source watches folders or glob patterns; a single file is
+    turned into a glob that matches only itself.
+    """
+    if any(ch in path for ch in "*?[{"):
+        return path
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
 
 
 def from_kafka(raw: DataFrame) -> DataFrame:
