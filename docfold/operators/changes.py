@@ -113,12 +113,15 @@ def routed_row_events(events: DataFrame) -> DataFrame:
     image = chosen_image(op, F.col("before"), F.col("after"))
     reason = invalid_reason(op, F.col("before"), F.col("after"))
     staged = events.select("lsn", "op", image.alias("_img"), reason.alias("reason"),
-                           F.col("after.document_json").alias("document_json"))
+                           F.col("after.document_json").alias("document_json"), "source_ts")
     own = F.when(F.col("reason").isNull() & routable_image(F.col("_img")),
                  destination_name(F.col("_img.project_name"), F.col("_img.resource_name")))
     keyed = staged.select(
         F.col("_img.id").alias("id"), "lsn", (op == DELETE_OP).alias("is_delete"), "reason",
-        own.alias("_own"), F.when(op != DELETE_OP, own).alias("_upsert_dest"), "document_json")
+        own.alias("_own"), F.when(op != DELETE_OP, own).alias("_upsert_dest"), "document_json",
+        "source_ts",
+        F.to_json(F.struct(F.col("_img.document_partition_key").alias("document_partition_key"),
+                           F.col("_img.id").alias("id"))).alias("key"))
     valid = keyed.filter(F.col("reason").isNull()).distinct()
     needs = valid.filter(F.col("is_delete") & F.col("_own").isNull())
     inherited = last_known_before(valid.select("id", "lsn", "_upsert_dest"),
@@ -128,4 +131,5 @@ def routed_row_events(events: DataFrame) -> DataFrame:
                            ["id", "lsn"], "left")
                 .withColumn("destination", F.coalesce("_own", "_inherited"))
                 .withColumn("reason", F.when(F.col("destination").isNull(), F.lit(MISSING_ROUTING))))
-    return resolved.select("id", "lsn", "destination", "is_delete", "document_json", "reason")
+    return resolved.select("id", "lsn", "destination", "is_delete", "document_json", "reason",
+                           "key", "source_ts")

@@ -13,6 +13,7 @@ from docfold.operators.changes import (
     DELETE_OP, VALID_OPS, chosen_image, flatten_changes, invalid_reason, routable_image,
     routed_row_events,
 )
+from docfold.operators.dominance import dominance_counts
 from docfold.sources.tables import read_table
 
 
@@ -228,3 +229,18 @@ d AS (
 w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY destination, id ORDER BY lsn DESC) AS rn
                      FROM d WHERE destination IS NOT NULL) WHERE rn = 1)
 SELECT destination, id, lsn, document_json FROM w WHERE op <> 'd'"""
+
+
+def out_of_order_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events captured after an event with a higher log sequence number, and
+    by how many such events they were overtaken."""
+    ev = _once(_events(spark, tables_dir), "emitted_at")
+    counted = dominance_counts(ev, "lsn", "emitted_at", "overtaken_by")
+    return counted.filter(F.col("overtaken_by") > 0).select("lsn", "emitted_at", "overtaken_by")
+
+
+OUT_OF_ORDER_CAPTURES_SQL = """
+WITH e AS (SELECT DISTINCT lsn, emitted_at FROM row_changes)
+SELECT a.lsn, a.emitted_at, count(*) AS overtaken_by
+FROM e a JOIN e b ON b.lsn > a.lsn AND b.emitted_at < a.emitted_at
+GROUP BY a.lsn, a.emitted_at"""

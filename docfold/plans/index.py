@@ -13,6 +13,7 @@ from docfold.operators.merge import STATE_COLUMNS, changes_as_state, merge_state
 from docfold.operators.state import latest_state, routed_changes
 from docfold.plans.checked_sql import CHECKED_CHANGES, LATEST_CHANGES
 from docfold.session import job_folder
+from docfold.sinks.delivery import broker_records, bulk_lines, deliver, send_bulk
 from docfold.sinks.quarantine import write_quarantine
 from docfold.sinks.records import ACTION_SCHEMA, write_actions, write_records
 from docfold.sinks.store import CollectionStore
@@ -297,3 +298,24 @@ ROUTE_CHANGE_LOG_TO_TOPICS_SQL = "WITH " + CHECKED_CHANGES + """
 SELECT destination AS topic, "partition", "offset", key,
        CASE WHEN is_delete THEN NULL ELSE value END AS value, "timestamp"
 FROM routed"""
+
+
+def deliver_to_message_broker(spark: SparkSession, tables_dir: str,
+                              bootstrap_servers: str | None = None) -> DataFrame:
+    """Routed records and tombstones as produced to one log per destination;
+    sent to the broker when ``bootstrap_servers`` is given."""
+    routed = routed_changes(_log(spark, tables_dir)).withColumnRenamed("topic", "source_topic")
+    records = broker_records(routed)
+    if bootstrap_servers:
+        deliver(records, bootstrap_servers)
+    return records
+
+
+def load_search_index_cluster(spark: SparkSession, tables_dir: str,
+                              endpoint: str | None = None) -> DataFrame:
+    """Bulk-load lines (upserts and deletes, one index per destination, with
+    external versions); sent with retries when ``endpoint`` is given."""
+    lines = bulk_lines(index_actions(routed_changes(_log(spark, tables_dir))))
+    if endpoint:
+        send_bulk(lines, endpoint)
+    return lines
