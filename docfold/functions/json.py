@@ -33,9 +33,9 @@ def parse_json(text: Column, first: Column | None = None, last: Column | None =
     first and last non-blank characters when they are already computed.
     """
     if first is None:
-        first = F.substring(F.ltrim(text, F.lit(JSON_WHITESPACE)), 1, 1)
+        first = first_char(text)
     if last is None:
-        last = F.right(F.rtrim(text, F.lit(JSON_WHITESPACE)), F.lit(1))
+        last = last_char(text)
     closes = (
         F.when(first == "{", last == "}")
         .when(first == "[", last == "]")
@@ -45,12 +45,32 @@ def parse_json(text: Column, first: Column | None = None, last: Column | None =
     return F.when(closes, F.try_parse_json(text))
 
 
+def _is_json_space(c: Column) -> Column:
+    return c.isin(*JSON_WHITESPACE)
+
+
+def first_char(text: Column) -> Column:
+    """First character that is not JSON white space; trims (a copy) only
+    when the text starts with white space."""
+    head = F.substring(text, 1, 1)
+    return F.when(_is_json_space(head), F.substring(F.ltrim(text, F.lit(JSON_WHITESPACE)), 1, 1)) \
+        .otherwise(head)
+
+
+def last_char(text: Column) -> Column:
+    """Last character that is not JSON white space; trims only when the text
+    ends with white space."""
+    tail = F.right(text, F.lit(1))
+    return F.when(_is_json_space(tail), F.right(F.rtrim(text, F.lit(JSON_WHITESPACE)), F.lit(1))) \
+        .otherwise(tail)
+
+
 def root_type(text: Column, parsed: Column) -> Column:
     """JSON type of a whole payload, read from its first non-blank character.
 
     Null for SQL null text; 'malformed' when the text does not parse.
     """
-    first = F.substring(F.ltrim(text, F.lit(JSON_WHITESPACE)), 1, 1)
+    first = first_char(text)
     return (
         F.when(text.isNull(), F.lit(None))
         .when(parsed.isNull(), F.lit("malformed"))
@@ -76,19 +96,23 @@ def field(parsed: Column, *names: str) -> Column:
     return F.try_variant_get(parsed, json_path(*names), "variant")
 
 
+# JSON type names keyed by the head of a variant schema string.
+_SCHEMA_KINDS = {"STRING": STRING, "VOID": NULL, "BOOLEAN": BOOLEAN, "OBJECT": OBJECT,
+                 "ARRAY": ARRAY}
+
+
+def kind_of_schema(schema: Column) -> Column:
+    """JSON type from a variant schema string (null stays null): one lookup,
+    so the schema is computed once however the result is used."""
+    kinds = F.create_map(*[F.lit(x) for kv in _SCHEMA_KINDS.items() for x in kv])
+    return F.coalesce(F.element_at(kinds, F.substring_index(schema, "<", 1)),
+                      F.when(schema.isNotNull(), F.lit(NUMBER)))
+
+
 def variant_type(value: Column) -> Column:
     """JSON type of a variant value: string, number, boolean, null, object,
     array; SQL null when the value itself is SQL null (an absent field)."""
-    schema = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull(), F.lit(None))
-        .when(schema == "STRING", F.lit(STRING))
-        .when(schema == "VOID", F.lit(NULL))
-        .when(schema == "BOOLEAN", F.lit(BOOLEAN))
-        .when(schema.startswith("OBJECT"), F.lit(OBJECT))
-        .when(schema.startswith("ARRAY"), F.lit(ARRAY))
-        .otherwise(F.lit(NUMBER))
-    )
+    return kind_of_schema(F.schema_of_variant(value))
 
 
 def field_type(parsed: Column, *names: str) -> Column:

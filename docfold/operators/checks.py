@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docfold.functions.json import (
-    ARRAY, BOOLEAN, JSON_WHITESPACE, NULL, NUMBER, OBJECT, STRING, field, is_java_blank,
-    json_path, parse_json,
+    ARRAY, BOOLEAN, NULL, NUMBER, OBJECT, STRING, field, first_char, is_java_blank, json_path,
+    kind_of_schema, parse_json,
 )
 from docfold.functions.names import destination_name
 
@@ -54,7 +54,7 @@ DROPPED, ERROR, OK = "dropped", "error", "ok"
 PAYLOAD = "_payload"
 
 
-def _stage(df: DataFrame, **cols: Column) -> DataFrame:
+def add_once(df: DataFrame, **cols: Column) -> DataFrame:
     """Append columns computed once per row.
 
     The columns are produced by a generator over a one-element array, which
@@ -72,11 +72,8 @@ def with_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
     if PAYLOAD in df.columns:
         return df
     text = F.col(value_col)
-    edges = _stage(df,
-                   _first=F.substring(F.ltrim(text, F.lit(JSON_WHITESPACE)), 1, 1),
-                   _last=F.right(F.rtrim(text, F.lit(JSON_WHITESPACE)), F.lit(1)))
-    parsed = _stage(edges, **{PAYLOAD: parse_json(text, F.col("_first"), F.col("_last"))})
-    first = F.col("_first")
+    parsed = df.select("*", F.explode(F.array(parse_json(text))).alias(PAYLOAD))
+    first = first_char(text)
     kind = (
         F.when(text.isNull(), F.lit(None))
         .when(F.col(PAYLOAD).isNull(), F.lit("malformed"))
@@ -87,20 +84,7 @@ def with_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
         .when(first.isin("t", "f"), F.lit(BOOLEAN))
         .otherwise(F.lit(NUMBER))
     )
-    return parsed.withColumn("payload_type", kind).drop("_first", "_last")
-
-
-def _json_kind(schema: Column) -> Column:
-    # JSON type from a variant schema string; null schema means absent.
-    return (
-        F.when(schema.isNull(), F.lit(None))
-        .when(schema == "STRING", F.lit(STRING))
-        .when(schema == "VOID", F.lit(NULL))
-        .when(schema == "BOOLEAN", F.lit(BOOLEAN))
-        .when(schema.startswith("OBJECT"), F.lit(OBJECT))
-        .when(schema.startswith("ARRAY"), F.lit(ARRAY))
-        .otherwise(F.lit(NUMBER))
-    )
+    return parsed.withColumn("payload_type", kind)
 
 
 def with_fields(df: DataFrame, names: Sequence[str], prefix: str) -> DataFrame:
@@ -108,7 +92,7 @@ def with_fields(df: DataFrame, names: Sequence[str], prefix: str) -> DataFrame:
     (text when a JSON string) for each top-level payload field, one variant
     lookup per field."""
     p = F.col(PAYLOAD)
-    staged = _stage(df, **{
+    staged = add_once(df, **{
         f"{prefix}{i}_{part}": expr
         for i, n in enumerate(names)
         for part, expr in (("schema", F.schema_of_variant(field(p, n))),
@@ -117,7 +101,7 @@ def with_fields(df: DataFrame, names: Sequence[str], prefix: str) -> DataFrame:
     out = staged
     for i in range(len(names)):
         schema = F.col(f"{prefix}{i}_schema")
-        out = out.withColumn(f"{prefix}{i}_t", _json_kind(schema)).withColumn(
+        out = out.withColumn(f"{prefix}{i}_t", kind_of_schema(schema)).withColumn(
             f"{prefix}{i}_s", F.when(schema == "STRING", F.col(f"{prefix}{i}_text")))
     return out.drop(*[f"{prefix}{i}_{part}" for i in range(len(names)) for part in ("schema", "text")])
 

@@ -59,7 +59,8 @@ def sync_document_collections(spark: SparkSession, tables_dir: str) -> DataFrame
     """Batch sync: apply the whole change log to empty collections, one per
     destination, and return every live document."""
     folder = job_folder(spark, "sync")
-    store = CollectionStore(spark, f"{folder}/collections")
+    store = CollectionStore.sized_for(spark, f"{folder}/collections",
+                                      table_path(tables_dir, "change_log"))
     sync_collections(spark, _log(spark, tables_dir), store, f"{folder}/quarantine")
     return live_rows(store.read())
 
@@ -70,7 +71,9 @@ SELECT destination, key, "offset", "partition", value FROM latest WHERE NOT is_d
 
 def merge_changes_into_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the change log into the stored collections, delete markers kept."""
-    store = CollectionStore(spark, job_folder(spark, "index"))
+    store = CollectionStore.sized_for(spark, job_folder(spark, "index"),
+                                      table_path(tables_dir, "change_log"),
+                                      table_path(tables_dir, "index_state"))
     store.load(_stored(spark, tables_dir))
     store.merge(_changes(_log(spark, tables_dir)))
     return store.read().select("index_name", "doc_key", "version", "is_deleted", "document")
@@ -106,7 +109,9 @@ def merge_changes_in_batches(spark: SparkSession, tables_dir: str, batches: int
             cond = cond & (F.col("offset") <= F.lit(hi))
         ranges.append(cond)
     order = list(reversed(ranges)) + ranges[len(ranges) // 2: len(ranges) // 2 + 1]
-    store = CollectionStore(spark, job_folder(spark, "batches"))
+    store = CollectionStore.sized_for(spark, job_folder(spark, "batches"),
+                                      table_path(tables_dir, "change_log"),
+                                      table_path(tables_dir, "index_state"))
     store.load(_stored(spark, tables_dir))
     for cond in order:
         store.merge(_changes(log.filter(cond)))
@@ -122,7 +127,9 @@ def replay_from_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     The first run stops halfway through every source partition; the resumed
     run reads the stored positions and applies only later offsets."""
     log = _log(spark, tables_dir)
-    store = CollectionStore(spark, job_folder(spark, "replay"))
+    store = CollectionStore.sized_for(spark, job_folder(spark, "replay"),
+                                      table_path(tables_dir, "change_log"),
+                                      table_path(tables_dir, "index_state"))
     store.load(_stored(spark, tables_dir))
     halves = log.groupBy("topic", "partition").agg(
         ((F.min("offset") + F.max("offset")) / 2).cast("bigint").alias("_stop"))
@@ -162,7 +169,9 @@ def purge_delete_markers(spark: SparkSession, tables_dir: str, retention_days: i
     """Drop delete markers older than the retention period, measured back from
     the newest update in the store, as a new store version."""
     stored = read_table(spark, tables_dir, "index_state")
-    store = CollectionStore(spark, job_folder(spark, "purge"))
+    store = CollectionStore.sized_for(spark, job_folder(spark, "purge"),
+                                      table_path(tables_dir, "change_log"),
+                                      table_path(tables_dir, "index_state"))
     store.load(stored.select(*STATE_COLUMNS))
     newest = stored.agg(F.max("updated_at")).scalar()
     cutoff = newest - F.expr(f"INTERVAL {int(retention_days)} DAYS")

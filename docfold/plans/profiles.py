@@ -11,7 +11,9 @@ from docfold.functions.json import (
     variant_type,
 )
 from docfold.functions.time import seconds_between, utc_date
-from docfold.operators.checks import DELETE_FLAG, inspect_records, is_delete_text, with_payload
+from docfold.operators.checks import (
+    DELETE_FLAG, add_once, inspect_records, is_delete_text, with_payload,
+)
 from docfold.operators.ordered import previous_in_order, running_max_before
 from docfold.operators.state import latest_state, routed_changes
 from docfold.plans.checked_sql import CHECKED_CHANGES, LATEST_CHANGES
@@ -323,21 +325,24 @@ SELECT topic, key, "offset", 'delete_without_tombstone' AS kind FROM s
 WHERE soft_delete AND NOT coalesce(next_tomb, false)"""
 
 
-def _embedded_school_id(payload):
-    # schoolReference.schoolId of the embedded document, nested or JSON text.
-    doc = field(payload, "document")
-    kind = variant_type(doc)
-    text = F.when(kind == STRING, F.try_variant_get(doc, "$", "string"))
-    inner = parse_json(text)
-    return (F.when(kind == OBJECT, integer_field(payload, "document", "schoolReference", "schoolId"))
-            .when(variant_type(inner) == OBJECT, integer_field(inner, "schoolReference", "schoolId")))
+def with_embedded_school(routed: DataFrame) -> DataFrame:
+    """Add ``school_id``: schoolReference.schoolId of the embedded document,
+    nested or carried as JSON text; the text is parsed once per row."""
+    p = F.col("_payload")
+    staged = add_once(routed, _dkind=variant_type(field(p, "document")),
+                      _dtext=string_field(p, "document"))
+    staged = add_once(staged, _inner=parse_json(F.col("_dtext")))
+    staged = add_once(staged, _ikind=variant_type(F.col("_inner")))
+    school = (F.when(F.col("_dkind") == OBJECT,
+                     integer_field(p, "document", "schoolReference", "schoolId"))
+              .when(F.col("_ikind") == OBJECT, integer_field(F.col("_inner"), "schoolReference", "schoolId")))
+    return staged.withColumn("school_id", school).drop("_dkind", "_dtext", "_inner", "_ikind")
 
 
 def live_documents_by_school(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live documents per referenced school and destination."""
-    routed = routed_changes(_log(spark, tables_dir), keep_payload=True)
-    live = latest_state(routed.select("destination", "key", "offset", "is_delete",
-                                      _embedded_school_id(F.col("_payload")).alias("school_id")))
+    routed = with_embedded_school(routed_changes(_log(spark, tables_dir), keep_payload=True))
+    live = latest_state(routed.select("destination", "key", "offset", "is_delete", "school_id"))
     counts = (live.filter(F.col("school_id").isNotNull())
               .groupBy("school_id", "destination").agg(F.count(F.lit(1)).alias("documents")))
     schools = read_table(spark, tables_dir, "schools").select("school_id", "local_education_agency_id")
@@ -367,9 +372,8 @@ WHERE s.school_id IS NOT NULL GROUP BY s.school_id, destination"""
 
 def school_reference_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live documents whose embedded school reference is not a known school."""
-    routed = routed_changes(_log(spark, tables_dir), keep_payload=True)
-    live = latest_state(routed.select("destination", "key", "offset", "is_delete",
-                                      _embedded_school_id(F.col("_payload")).alias("school_id")))
+    routed = with_embedded_school(routed_changes(_log(spark, tables_dir), keep_payload=True))
+    live = latest_state(routed.select("destination", "key", "offset", "is_delete", "school_id"))
     schools = read_table(spark, tables_dir, "schools").select("school_id")
     return (live.filter(F.col("school_id").isNotNull())
             .join(schools, "school_id", "left_anti")
@@ -475,14 +479,14 @@ def document_encoding_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     routed = routed_changes(_log(spark, tables_dir), strict=False, require_key=False,
                             keep_payload=True)
     doc = field(F.col("_payload"), "document")
-    kind = variant_type(doc)
-    text = F.when(kind == STRING, F.try_variant_get(doc, "$", "string"))
+    staged = add_once(routed, _kind=variant_type(doc), _text=string_field(F.col("_payload"), "document"))
+    kind, text = F.col("_kind"), F.col("_text")
     encoding = (F.when(kind.isNull(), F.lit("absent"))
                 .when(kind == STRING, F.when(parse_json(text).isNotNull(), F.lit("text_json"))
                       .otherwise(F.lit("text_other")))
                 .when(kind.isin(OBJECT, ARRAY, NULL), kind)
                 .otherwise(F.lit("scalar")))
-    return (routed.select("destination", encoding.alias("kind"))
+    return (staged.select("destination", encoding.alias("kind"))
             .groupBy("destination", "kind").agg(F.count(F.lit(1)).alias("rows")))
 
 

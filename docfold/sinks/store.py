@@ -19,14 +19,20 @@ assumed.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docfold.operators.merge import STATE_COLUMNS, STATE_SCHEMA, merge_state, reduce_changes
+from docfold.operators.merge import STATE_COLUMNS, STATE_KEYS, STATE_SCHEMA, reduce_changes
+
+# Target size of one bucket file, and the most buckets a store uses.
+TARGET_BUCKET_BYTES = 256 << 20
+MAX_BUCKETS = 4096
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("coll", T.StringType()),
@@ -53,7 +59,7 @@ def collection_id_col(name: Column) -> Column:
 class CollectionStore:
     """Keyed document state per collection, bucketed by a hash of the key."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 1):
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
@@ -62,6 +68,20 @@ class CollectionStore:
         self._fs = self._jpath(self.root).getFileSystem(
             spark.sparkContext._jsc.hadoopConfiguration())
 
+    @classmethod
+    def sized_for(cls, spark: SparkSession, root: str, *input_paths: str,
+                  collections: int = 32) -> "CollectionStore":
+        """A store whose bucket count keeps bucket files near
+        ``TARGET_BUCKET_BYTES`` for inputs of the given total size."""
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        total = 0
+        for path in input_paths:
+            jp = jvm.org.apache.hadoop.fs.Path(path)
+            total += jp.getFileSystem(conf).getContentSummary(jp).getLength()
+        buckets = -(-total // (TARGET_BUCKET_BYTES * max(1, collections)))
+        return cls(spark, root, buckets=int(min(MAX_BUCKETS, max(1, buckets))))
+
     # ---- versions -------------------------------------------------------
     def _listed(self, kind: str, complete: bool) -> list[int]:
         base = self._jpath(f"{self.root}/{kind}")
@@ -83,12 +103,29 @@ class CollectionStore:
         used = [0] + [v for k in ("manifest", "positions", "data") for v in self._listed(k, False)]
         return max(used) + 1
 
-    def manifest(self, version: int | None = None) -> list:
-        """Rows (coll, index_name, bucket, data_dir) of a published version."""
+    def manifest(self, version: int | None = None) -> list[dict]:
+        """Entries (coll, index_name, bucket, data_dir) of a published version.
+
+        The manifest is small metadata (one entry per collection bucket), so
+        it is read and written as one JSON file, without a Spark job.
+        """
         v = self.version() if version is None else version
         if v == 0:
             return []
-        return self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/manifest/v={v}").collect()
+        jvm = self.spark.sparkContext._jvm
+        stream = self._fs.open(self._jpath(f"{self.root}/manifest/v={v}/manifest.json"))
+        try:
+            data = bytes(jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+        finally:
+            stream.close()
+        return json.loads(data.decode("utf-8"))
+
+    def _write_file(self, path: str, data: bytes) -> None:
+        out = self._fs.create(self._jpath(path), False)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
 
     def positions(self, version: int | None = None) -> DataFrame:
         """Last applied offset per (topic, partition) as of a version."""
@@ -121,6 +158,7 @@ class CollectionStore:
         path = f"{self.root}/data/{data_dir}"
         (state.repartition("coll", "bucket")
          .select(*STATE_COLUMNS, "coll", "bucket")
+         .sortWithinPartitions("coll", "bucket")
          .write.partitionBy("coll", "bucket").parquet(path))
         written = set()
         for st in self._fs.globStatus(self._jpath(f"{path}/coll=*/bucket=*")) or []:
@@ -133,8 +171,9 @@ class CollectionStore:
         if positions is not None:
             positions.coalesce(1).write.json(f"{self.root}/positions/v={version}")
         rows = sorted(manifest_rows, key=lambda r: (r["coll"], r["bucket"]))
-        (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
-         .write.json(f"{self.root}/manifest/v={version}"))
+        folder = f"{self.root}/manifest/v={version}"
+        self._write_file(f"{folder}/manifest.json", json.dumps(rows).encode("utf-8"))
+        self._write_file(f"{folder}/_SUCCESS", b"")
 
     def _replace(self, new_rows: DataFrame, touched: dict, old_manifest: list,
                  positions: DataFrame | None) -> int:
@@ -143,7 +182,7 @@ class CollectionStore:
         version = self._next_version()
         data_dir = f"{version}-{uuid.uuid4().hex[:8]}"
         written = self._write(new_rows, data_dir) if touched else set()
-        rows = [r.asDict() for r in old_manifest if (r["coll"], r["bucket"]) not in touched]
+        rows = [dict(r) for r in old_manifest if (r["coll"], r["bucket"]) not in touched]
         rows += [{"coll": c, "index_name": touched[(c, b)], "bucket": b, "data_dir": data_dir}
                  for c, b in written]
         self._publish(version, rows, positions)
@@ -156,7 +195,11 @@ class CollectionStore:
     def load(self, state: DataFrame) -> int:
         """Publish ``state`` (one row per key wins) as the whole content."""
         rows = self._bucketed(reduce_changes(state.select(*STATE_COLUMNS)))
-        return self._replace(rows, self._touched(rows), [], None)
+        rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return self._replace(rows, self._touched(rows), [], None)
+        finally:
+            rows.unpersist()
 
     def merge(self, changes: DataFrame, positions: DataFrame | None = None) -> int:
         """Merge candidate state rows (see ``merge_state``) as a new version.
@@ -165,7 +208,16 @@ class CollectionStore:
         partition has been applied; it is merged with the stored positions by
         taking the greater offset.
         """
+        # The reduced batch (one row per key) is used twice: to find the
+        # touched buckets and to merge. Keep it rather than recompute it.
         batch = self._bucketed(reduce_changes(changes.select(*STATE_COLUMNS)))
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return self._merge_reduced(batch, positions)
+        finally:
+            batch.unpersist()
+
+    def _merge_reduced(self, batch: DataFrame, positions: DataFrame | None) -> int:
         touched = self._touched(batch)
         old_manifest = self.manifest()
         if positions is not None:
@@ -173,9 +225,22 @@ class CollectionStore:
                          .groupBy("topic", "partition").agg(F.max("offset").alias("offset")))
         elif self.version() > 0:
             positions = self.positions()
-        stored = self._read_entries([r for r in old_manifest if (r["coll"], r["bucket"]) in touched])
-        merged = self._bucketed(merge_state(stored, batch.drop("coll", "bucket")))
-        return self._replace(merged, touched, old_manifest, positions)
+        stored = self._bucketed(
+            self._read_entries([r for r in old_manifest if (r["coll"], r["bucket"]) in touched]))
+        return self._replace(self._merged(stored, batch), touched, old_manifest, positions)
+
+    @staticmethod
+    def _merged(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        """Per key, the stored entry or the batch entry with the higher version
+        (stored wins ties). One shuffle, on (coll, bucket): the aggregation
+        and the bucketed write both use that partitioning."""
+        rest = [c for c in STATE_COLUMNS if c not in STATE_KEYS and c != "version"]
+        cand = (stored.withColumn("_stored", F.lit(True))
+                .unionByName(batch.withColumn("_stored", F.lit(False))))
+        return (cand.repartition("coll", "bucket")
+                .groupBy("coll", "bucket", *STATE_KEYS)
+                .agg(F.max(F.struct("version", "_stored", *rest)).alias("_w"))
+                .select("coll", "bucket", *STATE_KEYS, "_w.version", *[f"_w.{c}" for c in rest]))
 
     def rewrite(self, keep: Column) -> int:
         """Drop rows for which ``keep`` is false; only buckets losing rows are

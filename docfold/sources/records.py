@@ -50,7 +50,9 @@ def read_records(spark: SparkSession, path: str, format: str = "parquet",
     if streaming:
         path = streamable_path(spark, path)
         return spark.readStream.format(format).schema(RECORD_SCHEMA).options(**options).load(path)
-    return spark.read.format(format).schema(RECORD_SCHEMA).options(**options).load(path)
+    df = spark.read.format(format).schema(RECORD_SCHEMA).options(**options).load(path)
+    cores = spark.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def streamable_path(spark: SparkSession, path: str) -> str:
