@@ -19,9 +19,10 @@ def deletes_to_tombstones(df: DataFrame, flag: str = DELETE_FLAG,
     """
     cols = df.columns
     prior = "error" in cols
-    insp = inspect_records(df, fields=(), flag=flag).filter(~F.col("is_tombstone"))
-    err = F.coalesce(F.col("error"), F.col("flag_error")) if prior else F.col("flag_error")
-    untouched = F.col("error").isNotNull() if prior else F.lit(False)
+    src = df.withColumnRenamed("error", "_prior_error") if prior else df
+    insp = inspect_records(src, fields=(), flag=flag).filter(~F.col("is_tombstone"))
+    err = F.coalesce(F.col("_prior_error"), F.col("flag_error")) if prior else F.col("flag_error")
+    untouched = F.col("_prior_error").isNotNull() if prior else F.lit(False)
     value = F.when(~untouched & F.coalesce(F.col("is_delete"), F.lit(False)),
                    F.lit(None).cast("string")).otherwise(F.col("value"))
     out = insp.select(*[value.alias(c) if c == "value" else F.col(c) for c in cols if c != "error"],

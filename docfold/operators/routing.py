@@ -24,10 +24,11 @@ def route_by_fields(df: DataFrame, fields: Sequence[str] = ROUTING_FIELDS,
     """
     cols = df.columns
     prior = "error" in cols
-    insp = inspect_records(df, fields=fields, sep=sep).filter(~F.col("is_tombstone"))
+    src = df.withColumnRenamed("error", "_prior_error") if prior else df
+    insp = inspect_records(src, fields=fields, sep=sep).filter(~F.col("is_tombstone"))
     if prior:
-        err = F.coalesce(F.col("error"), F.col("route_error"))
-        topic = F.when(F.col("error").isNull() & F.col("destination").isNotNull(),
+        err = F.coalesce(F.col("_prior_error"), F.col("route_error"))
+        topic = F.when(F.col("_prior_error").isNull() & F.col("destination").isNotNull(),
                        F.col("destination")).otherwise(F.col("topic"))
     else:
         err = F.col("route_error")
