@@ -94,10 +94,25 @@ def dedupe_replays(records: DataFrame, lateness: str = DEFAULT_LATENESS) -> Data
             .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
 
 
-def stream_distinct_records(records: DataFrame, out: str, checkpoint: str,
-                            lateness: str = DEFAULT_LATENESS) -> None:
-    """Write each distinct source position once to Parquet (exactly once)."""
-    deduped = dedupe_replays(records, lateness).select(
+def distinct_positions(records: DataFrame) -> DataFrame:
+    """Drop re-delivered records whatever their arrival order: each
+    (topic, partition, offset) passes once.
+
+    Unlike ``dedupe_replays`` this keeps no watermark, so a copy that comes
+    back days later, or a batch of old offsets read after newer ones, is
+    still recognised. The price is state: one small entry per position seen,
+    hash-partitioned over the state store's shuffle partitions and saved in
+    the checkpoint. On a cluster, run it with the RocksDB state store
+    (``spark.sql.streaming.stateStore.providerClass``) so that state lives on
+    executor disks rather than in memory.
+    """
+    return records.dropDuplicates(["topic", "partition", "offset"])
+
+
+def stream_distinct_records(records: DataFrame, out: str, checkpoint: str) -> None:
+    """Write each distinct source position once to Parquet, exactly once,
+    for input split into batches in any way and order, across restarts."""
+    deduped = distinct_positions(records).select(
         "topic", "partition", "offset", "key", "value", "timestamp")
     run(deduped, checkpoint, sink=("parquet", out))
 
@@ -186,6 +201,6 @@ def live_counts(store: CollectionStore) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("live_documents")))
 
 
-__all__ = ["DEFAULT_LATENESS", "OK", "dedupe_replays", "live_counts", "row_collections", "run", "stream_distinct_records",
+__all__ = ["DEFAULT_LATENESS", "OK", "dedupe_replays", "distinct_positions", "live_counts", "row_collections", "run", "stream_distinct_records",
            "stream_error_monitor", "stream_hourly_changes", "stream_index_actions", "stream_row_events", "sum_partials",
            "sync_stream", "write_batch_once"]
