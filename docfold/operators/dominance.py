@@ -17,6 +17,8 @@ size (``applyInPandas``); no pair of rows is ever materialized.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import Bucketizer
@@ -93,6 +95,10 @@ def dominance_counts(df: DataFrame, order_col: str, value_col: str, out: str,
     base = df.select(F.col(order_col).alias("_o"), val.alias("_v"))
     n = base.count()
     groups = max(1, -(-n // group_rows))
+    if groups * groups > group_rows:
+        # The cell table (up to groups^2 rows) would outgrow one group:
+        # balance both at about n^(2/3) rows.
+        groups = math.ceil(n ** (1 / 3))
     cut = _ranges(_ranges(base, "_v", "_q", groups), "_o", "_b", groups)
     cut = cut.select("_o", "_v", F.col("_q").cast("int").alias("_q"), F.col("_b").cast("int").alias("_b"))
 
