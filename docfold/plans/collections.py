@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docfold.functions.json import ARRAY, OBJECT, STRING, field, variant_type
 from docfold.operators.changes import routed_row_events
-from docfold.operators.state import latest_state, live_documents, routed_changes
+from docfold.operators.state import latest_state, routed_changes
 from docfold.plans.checked_sql import LATEST_CHANGES
 from docfold.sources.tables import read_table
 
@@ -19,8 +19,12 @@ FROM latest WHERE NOT is_delete GROUP BY destination"""
 def live_document_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live documents per destination after routing, soft deletes and the
     latest change per key."""
-    docs = live_documents(read_table(spark, tables_dir, "change_log"))
-    return docs.groupBy("destination").agg(F.count(F.lit(1)).alias("live_documents"))
+    # Only the order and the delete flag decide liveness: the payload is
+    # dropped before the per-key shuffle so that only narrow rows move.
+    routed = routed_changes(read_table(spark, tables_dir, "change_log")).select(
+        "destination", "key", "offset", "partition", "is_delete")
+    return latest_state(routed).groupBy("destination").agg(
+        F.count(F.lit(1)).alias("live_documents"))
 
 
 def _embedded_document(payload) -> Column:
