@@ -14,13 +14,17 @@ from docfold.sources.tables import read_table, table_path
 ROSTER_PROJECT, ROSTER_RESOURCE, ROSTER_TOPIC = "roster", "Student", "student_roster"
 
 
-def read_roster_ranges(spark: SparkSession, tables_dir: str, ranges: int = 8) -> DataFrame:
-    """Read the roster split into ``ranges`` parallel ranges of student_usi.
+def read_roster_ranges(spark: SparkSession, tables_dir: str, ranges: int | None = None) -> DataFrame:
+    """Read the roster split into ``ranges`` parallel ranges of student_usi
+    (by default one per core of the cluster).
 
     The ranges come from the key's min and max, the way a partitioned JDBC
-    read splits a source table, so each range can be read by its own task.
+    read (``partitionColumn``, ``lowerBound``, ``upperBound``,
+    ``numPartitions``) splits a source table, so each range is read by its
+    own tasks; on Parquet each range scan skips row groups outside it.
     """
-    roster = read_table(spark, tables_dir, "student_roster")
+    ranges = ranges or spark.sparkContext.defaultParallelism
+    roster = read_table(spark, tables_dir, "student_roster", spread=False)
     lo, hi = roster.agg(F.min("student_usi"), F.max("student_usi")).first()
     if lo is None:
         return roster
