@@ -17,8 +17,8 @@ DROP = "DROP"
 ROUTING_CASES = [
     (None, DROP),
     ("7", "NOT_OBJECT"),
-    ('{"resourcename":"value","edfidoc":"value"}', "MISSING:projectname"),
-    ('{"projectname":"value","edfidoc":"value"}', "MISSING:resourcename"),
+    ('{"resourcename":"value","document":"value"}', "MISSING:projectname"),
+    ('{"projectname":"value","document":"value"}', "MISSING:resourcename"),
     ('{"projectname":"ProjectName","resourcename":"ResourceName"}', "ProjectName$ResourceName"),
     ('{"projectname":"a.b.c","resourcename":"d.e"}', "a-b-c$d-e"),
     ('{"projectname":"a-b-c","resourcename":"d-e"}', "a-b-c$d-e"),
