@@ -14,6 +14,7 @@ from docfold.functions.time import seconds_between, utc_date
 from docfold.operators.checks import (
     DELETE_FLAG, add_once, inspect_records, is_delete_text, with_payload,
 )
+from docfold.operators.heavy import heavy_hitters
 from docfold.operators.ordered import previous_in_order, running_max_before
 from docfold.operators.state import latest_state, routed_changes
 from docfold.plans.checked_sql import CHECKED_CHANGES, LATEST_CHANGES
@@ -429,16 +430,12 @@ def payload_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_heavy_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keys holding at least one percent of all keyed rows.
-
-    Counts are exact: a per-key count aggregates map-side before the
-    shuffle, so even a key with a third of all rows costs one partial row per
-    task, and only keys above the threshold reach the result.
-    """
-    keyed = _log(spark, tables_dir).select("key").filter(F.col("key").isNotNull())
-    n = keyed.agg(F.count(F.lit(1))).scalar()
-    counts = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("rows_estimate"))
-    return counts.filter(F.col("rows_estimate") >= n * F.lit(0.01))
+    """Keys holding at least one percent of all keyed rows, found with
+    bounded memory (a Misra-Gries summary per task, see ``heavy_hitters``)
+    and counted exactly; replays and tombstones count as rows."""
+    keyed = _log(spark, tables_dir).select("key")
+    return heavy_hitters(keyed, "key", share=0.01).select(
+        "key", F.col("rows").alias("rows_estimate"))
 
 
 APPROX_HEAVY_KEYS_SQL = """
