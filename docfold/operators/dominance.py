@@ -75,14 +75,22 @@ def _count_cells(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"_b": pdf["_b"].to_numpy(), "_q": pdf["_q"].to_numpy(), "_c": counts})
 
 
-def _ranges(df: DataFrame, col: str, out: str, groups: int) -> DataFrame:
-    """Bucket a numeric column into about ``groups`` ranges of equal row count."""
+def _ranges(df: DataFrame, col: str, out: str, groups: int) -> tuple[DataFrame, list[int]]:
+    """Bucket a numeric column into about ``groups`` ranges of equal row
+    count. Every cut value also gets a range of its own, so a value held by
+    a large share of all rows (which the quantiles always hit) never shares
+    a range with other values. Returns the bucketed rows and the indices of
+    those single-value ranges."""
     as_double = df.withColumn("_x", F.col(col).cast("double"))
     if groups <= 1:
-        return as_double.withColumn(out, F.lit(0.0)).drop("_x")
-    cuts = as_double.approxQuantile("_x", [i / groups for i in range(1, groups)], 0.5 / groups)
-    splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
-    return Bucketizer(splits=splits, inputCol="_x", outputCol=out).transform(as_double).drop("_x")
+        return as_double.withColumn(out, F.lit(0.0)).drop("_x"), []
+    cuts = set(as_double.approxQuantile("_x", [i / groups for i in range(1, groups)], 0.5 / groups))
+    ends = {math.nextafter(c, math.inf) for c in cuts}
+    splits = [float("-inf")] + sorted(cuts | ends) + [float("inf")]
+    single = [i for i in range(1, len(splits) - 1)
+              if splits[i] in cuts and splits[i + 1] == math.nextafter(splits[i], math.inf)]
+    bucketed = Bucketizer(splits=splits, inputCol="_x", outputCol=out).transform(as_double).drop("_x")
+    return bucketed, single
 
 
 def dominance_counts(df: DataFrame, order_col: str, value_col: str, out: str,
@@ -99,10 +107,14 @@ def dominance_counts(df: DataFrame, order_col: str, value_col: str, out: str,
         # The cell table (up to groups^2 rows) would outgrow one group:
         # balance both at about n^(2/3) rows.
         groups = math.ceil(n ** (1 / 3))
-    cut = _ranges(_ranges(base, "_v", "_q", groups), "_o", "_b", groups)
+    by_value, single = _ranges(base, "_v", "_q", groups)
+    cut, _ = _ranges(by_value, "_o", "_b", groups)
     cut = cut.select("_o", "_v", F.col("_q").cast("int").alias("_q"), F.col("_b").cast("int").alias("_b"))
 
-    part_a = cut.groupBy("_q").applyInPandas(
+    # Rows of a single-value range are never strictly smaller than each
+    # other: part A is zero there, and such a range is never sent to a task
+    # as one group, however many rows hold the value.
+    part_a = cut.filter(~F.col("_q").isin(single)).groupBy("_q").applyInPandas(
         _count_in_group("_o", "_v", "_a"), "_o long, _a long")
     part_b = cut.groupBy("_b").applyInPandas(
         _count_in_group("_o", "_q", "_bc"), "_o long, _bc long")
@@ -110,6 +122,6 @@ def dominance_counts(df: DataFrame, order_col: str, value_col: str, out: str,
     part_c = cells.groupBy(F.lit(0).alias("_all")).applyInPandas(
         lambda pdf: _count_cells(pdf), "_b int, _q int, _c long")
 
-    counted = (cut.join(part_a, "_o").join(part_b, "_o").join(part_c, ["_b", "_q"])
-               .select("_o", (F.col("_a") + F.col("_bc") + F.col("_c")).alias(out)))
+    counted = (cut.join(part_a, "_o", "left").join(part_b, "_o").join(part_c, ["_b", "_q"])
+               .select("_o", (F.coalesce(F.col("_a"), F.lit(0)) + F.col("_bc") + F.col("_c")).alias(out)))
     return df.join(counted.withColumnRenamed("_o", order_col), order_col)

@@ -35,3 +35,17 @@ def test_distributed_counts_match_brute_force(spark):
     vals = [v for _, v in pairs]
     want = dict(zip([o for o, _ in pairs], brute(vals)))
     assert got == want
+
+
+def test_value_held_by_a_third_of_rows(spark):
+    rng = np.random.default_rng(11)
+    n = 2400
+    order = rng.permutation(n)
+    # Made-up values: a third of all rows share one value.
+    value = rng.integers(0, 1000, n)
+    value[rng.permutation(n)[: n // 3]] = 500
+    df = spark.createDataFrame([(int(o), int(v)) for o, v in zip(order, value)], "o long, v long")
+    got = {r.o: r.c for r in dominance_counts(df, "o", "v", "c", group_rows=200).collect()}
+    pairs = sorted(zip(order.tolist(), value.tolist()))
+    want = dict(zip([o for o, _ in pairs], brute([v for _, v in pairs])))
+    assert got == want
