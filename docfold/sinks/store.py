@@ -67,6 +67,11 @@ class CollectionStore:
         self._jpath = jvm.org.apache.hadoop.fs.Path
         self._fs = self._jpath(self.root).getFileSystem(
             spark.sparkContext._jsc.hadoopConfiguration())
+        # A published store keeps the bucket count it was written with: a
+        # key's bucket must not change between merges.
+        stored = self._manifest_file(self.version()).get("buckets")
+        if stored:
+            self.buckets = int(stored)
 
     @classmethod
     def sized_for(cls, spark: SparkSession, root: str, *input_paths: str,
@@ -110,10 +115,13 @@ class CollectionStore:
         it is read and written as one JSON file, without a Spark job.
         """
         v = self.version() if version is None else version
-        if v == 0:
-            return []
+        return self._manifest_file(v).get("entries", [])
+
+    def _manifest_file(self, version: int) -> dict:
+        if version == 0:
+            return {}
         jvm = self.spark.sparkContext._jvm
-        stream = self._fs.open(self._jpath(f"{self.root}/manifest/v={v}/manifest.json"))
+        stream = self._fs.open(self._jpath(f"{self.root}/manifest/v={version}/manifest.json"))
         try:
             data = bytes(jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
         finally:
@@ -172,7 +180,8 @@ class CollectionStore:
             positions.coalesce(1).write.json(f"{self.root}/positions/v={version}")
         rows = sorted(manifest_rows, key=lambda r: (r["coll"], r["bucket"]))
         folder = f"{self.root}/manifest/v={version}"
-        self._write_file(f"{folder}/manifest.json", json.dumps(rows).encode("utf-8"))
+        body = {"buckets": self.buckets, "entries": rows}
+        self._write_file(f"{folder}/manifest.json", json.dumps(body).encode("utf-8"))
         self._write_file(f"{folder}/_SUCCESS", b"")
 
     def _replace(self, new_rows: DataFrame, touched: dict, old_manifest: list,
@@ -252,3 +261,19 @@ class CollectionStore:
         kept = self._bucketed(self._read_entries(hit)).filter(keep)
         positions = self.positions() if self.version() > 0 else None
         return self._replace(kept, touched, old_manifest, positions)
+
+
+def merge_collections(routed: DataFrame, path: str, positions: DataFrame | None = None,
+                      buckets: int | None = None) -> CollectionStore:
+    """Merge routed changes (destination, key, offset, partition, value,
+    is_delete, timestamp) into the collection store at ``path`` and publish
+    a new version. Per key the highest offset wins and deletes stay as
+    markers, so merging the same changes again changes nothing. A new store
+    gets ``buckets`` buckets per collection (by default one per core); an
+    existing one keeps its own count."""
+    from docfold.operators.merge import changes_as_state
+
+    spark = routed.sparkSession
+    store = CollectionStore(spark, path, buckets=buckets or spark.sparkContext.defaultParallelism)
+    store.merge(changes_as_state(routed), positions=positions)
+    return store
