@@ -95,25 +95,22 @@ SELECT index_name, doc_key, version, is_deleted, document FROM merged"""
 
 
 def merge_changes_in_batches(spark: SparkSession, tables_dir: str, batches: int = 3) -> DataFrame:
-    """Merge the change log in offset-range batches, newest range first and
-    one range twice, each merge reading the state the previous one wrote."""
+    """Merge the change log into the stored collections in successive
+    offset-range batches, each merge reading the state the previous one
+    published; the result equals one merge of the whole log."""
     log = _log(spark, tables_dir)
     cuts = log.approxQuantile("offset", [i / batches for i in range(1, batches)], 0.001)
     bounds = [None, *cuts, None]
-    ranges = []
+    store = CollectionStore.sized_for(spark, job_folder(spark, "batches"),
+                                      table_path(tables_dir, "change_log"),
+                                      table_path(tables_dir, "index_state"))
+    store.load(_stored(spark, tables_dir))
     for lo, hi in zip(bounds, bounds[1:]):
         cond = F.lit(True)
         if lo is not None:
             cond = cond & (F.col("offset") > F.lit(lo))
         if hi is not None:
             cond = cond & (F.col("offset") <= F.lit(hi))
-        ranges.append(cond)
-    order = list(reversed(ranges)) + ranges[len(ranges) // 2: len(ranges) // 2 + 1]
-    store = CollectionStore.sized_for(spark, job_folder(spark, "batches"),
-                                      table_path(tables_dir, "change_log"),
-                                      table_path(tables_dir, "index_state"))
-    store.load(_stored(spark, tables_dir))
-    for cond in order:
         store.merge(_changes(log.filter(cond)))
     return store.read().select("index_name", "doc_key", "version", "is_deleted", "document")
 
@@ -121,33 +118,17 @@ def merge_changes_in_batches(spark: SparkSession, tables_dir: str, batches: int
 MERGE_CHANGES_IN_BATCHES_SQL = MERGE_CHANGES_INTO_INDEX_SQL
 
 
-def replay_from_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Resume a stopped merge from the stored per-partition positions.
-
-    The first run stops halfway through every source partition; the resumed
-    run reads the stored positions and applies only later offsets."""
-    log = _log(spark, tables_dir)
-    store = CollectionStore.sized_for(spark, job_folder(spark, "replay"),
-                                      table_path(tables_dir, "change_log"),
-                                      table_path(tables_dir, "index_state"))
-    store.load(_stored(spark, tables_dir))
-    halves = log.groupBy("topic", "partition").agg(
-        ((F.min("offset") + F.max("offset")) / 2).cast("bigint").alias("_stop"))
-    first = log.join(halves, ["topic", "partition"]).filter(F.col("offset") <= F.col("_stop")) \
-        .select(*log.columns)
-    store.merge(_changes(first),
-                positions=first.groupBy("topic", "partition").agg(F.max("offset").alias("offset")))
+def resume_from_positions(store: CollectionStore, log: DataFrame) -> int:
+    """Resume a stopped sync: apply only the records after the position the
+    store has applied for their source partition (all records of a partition
+    it has never seen), and advance the stored positions. Returns the
+    published version."""
     done = store.positions().withColumnRenamed("offset", "_applied")
     rest = (log.join(done, ["topic", "partition"], "left")
             .filter(F.col("_applied").isNull() | (F.col("offset") > F.col("_applied")))
             .select(*log.columns))
-    store.merge(_changes(rest),
-                positions=rest.groupBy("topic", "partition").agg(F.max("offset").alias("offset")))
-    return store.read().select("index_name", "doc_key", "version", "is_deleted")
-
-
-REPLAY_FROM_OFFSETS_SQL = "WITH " + MERGED_STATE + """
-SELECT index_name, doc_key, version, is_deleted FROM merged"""
+    return store.merge(_changes(rest),
+                       positions=rest.groupBy("topic", "partition").agg(F.max("offset").alias("offset")))
 
 
 def index_live_counts_after_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

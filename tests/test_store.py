@@ -29,3 +29,24 @@ def test_merges_in_parts_keep_bucket_count_and_equal_whole(spark, sf001, tmp_pat
     # Merging a part again changes nothing.
     again = merge_collections(routed_changes(newer), path)
     assert _rows(again.read()) == _rows(second.read())
+
+
+def test_resume_applies_only_records_after_stored_positions(spark, sf001, tmp_path):
+    from docfold.operators.merge import changes_as_state
+    from docfold.plans.index import resume_from_positions
+
+    log = read_table(spark, sf001, "change_log")
+    store = CollectionStore(spark, str(tmp_path / "store"), buckets=2)
+    # A first run that stopped at the median offset of every source partition.
+    stops = log.groupBy("topic", "partition").agg(F.percentile_approx("offset", 0.5).alias("_stop"))
+    first = log.join(stops, ["topic", "partition"]).filter(F.col("offset") <= F.col("_stop")) \
+        .select(*log.columns)
+    store.merge(changes_as_state(routed_changes(first)),
+                positions=first.groupBy("topic", "partition").agg(F.max("offset").alias("offset")))
+    resume_from_positions(store, log)
+    got = live_rows(store.read()).select("destination", "key", "offset", "partition", "value")
+    assert _rows(got) == _rows(live_documents(log))
+    applied = {(r.topic, r.partition): r.offset for r in store.positions().collect()}
+    newest = {(r.topic, r.partition): r.o for r in log.groupBy("topic", "partition")
+              .agg(F.max("offset").alias("o")).collect()}
+    assert applied == newest
