@@ -166,3 +166,4 @@ def test_record_checks_plan_has_no_python_and_no_exchange(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
