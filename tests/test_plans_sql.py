@@ -22,3 +22,8 @@ def _cases():
 @pytest.mark.parametrize("job, sql", list(_cases()))
 def test_job_matches_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sql, sf001)
+
+
+@pytest.mark.parametrize("job, sql", list(_cases()))
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
+    assert_same_rows(job(spark, odd_dir), sql, odd_dir)
