@@ -35,10 +35,14 @@ def _done(spark: SparkSession, path: str) -> bool:
 
 def write_batch_once(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write one micro-batch's output to its own folder unless a previous
-    attempt of the same batch already completed it."""
+    attempt of the same batch already completed it (``_SUCCESS`` present).
+
+    An attempt that failed before its job commit left its files under
+    ``_temporary``, which readers skip, so a retry adds to the same folder
+    instead of failing on it."""
     if _done(df.sparkSession, path):
         return
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)

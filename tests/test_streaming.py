@@ -99,3 +99,13 @@ def test_dedupe_stream_passes_each_position_once(spark, split, tmp_path):
     assert got.count() == got.select("topic", "partition", "offset").distinct().count()
     whole = spark.read.parquet(*files).select("topic", "partition", "offset").distinct().count()
     assert got.count() == whole
+
+
+def test_batch_write_retries_over_an_unfinished_attempt(spark, tmp_path):
+    path = str(tmp_path / "epoch=3")
+    # An earlier attempt that died before its job commit left only this behind.
+    os.makedirs(os.path.join(path, "_temporary", "0"))
+    df = spark.range(5).withColumnRenamed("id", "n")
+    jobs.write_batch_once(df, path)
+    jobs.write_batch_once(df, path)
+    assert sorted(r.n for r in spark.read.parquet(path).collect()) == list(range(5))
