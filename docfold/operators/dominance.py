@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docfold.session import checkpoint_root
+
 
 def later_smaller(rank: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
     """For rows in order, the (weighted) number of later rows whose rank is
@@ -100,7 +102,11 @@ def dominance_counts(df: DataFrame, order_col: str, value_col: str, out: str,
     columns non-null and numeric (or timestamps, compared as microseconds)."""
     vtype = df.schema[value_col].dataType
     val = F.unix_micros(F.col(value_col)) if isinstance(vtype, T.TimestampType) else F.col(value_col)
-    base = df.select(F.col(order_col).alias("_o"), val.alias("_v"))
+    # The two columns are read by a count, two quantile passes and three
+    # grouped passes: save them once below the shared checkpoint folder,
+    # which also cuts the lineage a lost executor would have to replay.
+    checkpoint_root(df.sparkSession)
+    base = df.select(F.col(order_col).alias("_o"), val.alias("_v")).checkpoint()
     n = base.count()
     groups = max(1, -(-n // group_rows))
     if groups * groups > group_rows:
