@@ -67,11 +67,15 @@ class CollectionStore:
         self._jpath = jvm.org.apache.hadoop.fs.Path
         self._fs = self._jpath(self.root).getFileSystem(
             spark.sparkContext._jsc.hadoopConfiguration())
-        # A published store keeps the bucket count it was written with: a
+        # A published store keeps the bucket counts it was written with: a
         # key's bucket must not change between merges.
-        stored = self._manifest_file(self.version()).get("buckets")
-        if stored:
-            self.buckets = int(stored)
+        published = self._manifest_file(self.version())
+        if published.get("buckets"):
+            self.buckets = int(published["buckets"])
+        # Bucket count per collection, fixed when the collection first gets
+        # rows; collections not listed use ``buckets``.
+        self._coll_buckets: dict[str, int] = {
+            k: int(v) for k, v in published.get("collection_buckets", {}).items()}
 
     @classmethod
     def sized_for(cls, spark: SparkSession, root: str, *input_paths: str,
@@ -157,8 +161,30 @@ class CollectionStore:
         return state.filter(~F.col("is_deleted")) if live_only else state
 
     # ---- writes ---------------------------------------------------------
+    def collection_buckets(self, name: str) -> int:
+        """The bucket count of a collection."""
+        return self._coll_buckets.get(name, self.buckets)
+
+    def _size_new_collections(self, reduced: DataFrame) -> None:
+        """Fix the bucket count of collections this batch creates from their
+        size in it: at least ``buckets``, and enough for bucket files near
+        ``TARGET_BUCKET_BYTES``, so a collection holding a large share of
+        all documents gets proportionally more buckets."""
+        sizes = (reduced.groupBy("index_name")
+                 .agg(F.sum(F.coalesce(F.octet_length("document"), F.lit(0))
+                            + F.octet_length("doc_key") + F.lit(64)).alias("bytes"))
+                 .collect())
+        for r in sizes:
+            if r["index_name"] not in self._coll_buckets:
+                need = -(-int(r["bytes"]) // TARGET_BUCKET_BYTES)
+                self._coll_buckets[r["index_name"]] = int(min(MAX_BUCKETS, max(self.buckets, need)))
+
     def _bucketed(self, state: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64("doc_key"), F.lit(self.buckets)).cast("int")
+        count = F.lit(self.buckets)
+        if self._coll_buckets:
+            counts = F.create_map(*[F.lit(x) for kv in sorted(self._coll_buckets.items()) for x in kv])
+            count = F.coalesce(F.try_element_at(counts, F.col("index_name")), count)
+        bucket = F.pmod(F.xxhash64("doc_key"), count).cast("int")
         return state.withColumn("coll", collection_id_col(F.col("index_name"))).withColumn(
             "bucket", bucket)
 
@@ -180,7 +206,7 @@ class CollectionStore:
             positions.coalesce(1).write.json(f"{self.root}/positions/v={version}")
         rows = sorted(manifest_rows, key=lambda r: (r["coll"], r["bucket"]))
         folder = f"{self.root}/manifest/v={version}"
-        body = {"buckets": self.buckets, "entries": rows}
+        body = {"buckets": self.buckets, "collection_buckets": self._coll_buckets, "entries": rows}
         self._write_file(f"{folder}/manifest.json", json.dumps(body).encode("utf-8"))
         self._write_file(f"{folder}/_SUCCESS", b"")
 
@@ -203,12 +229,13 @@ class CollectionStore:
 
     def load(self, state: DataFrame) -> int:
         """Publish ``state`` (one row per key wins) as the whole content."""
-        rows = self._bucketed(reduce_changes(state.select(*STATE_COLUMNS)))
-        rows.persist(StorageLevel.MEMORY_AND_DISK)
+        reduced = reduce_changes(state.select(*STATE_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            self._size_new_collections(reduced)
+            rows = self._bucketed(reduced)
             return self._replace(rows, self._touched(rows), [], None)
         finally:
-            rows.unpersist()
+            reduced.unpersist()
 
     def merge(self, changes: DataFrame, positions: DataFrame | None = None) -> int:
         """Merge candidate state rows (see ``merge_state``) as a new version.
@@ -219,12 +246,12 @@ class CollectionStore:
         """
         # The reduced batch (one row per key) is used twice: to find the
         # touched buckets and to merge. Keep it rather than recompute it.
-        batch = self._bucketed(reduce_changes(changes.select(*STATE_COLUMNS)))
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        reduced = reduce_changes(changes.select(*STATE_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            return self._merge_reduced(batch, positions)
+            self._size_new_collections(reduced)
+            return self._merge_reduced(self._bucketed(reduced), positions)
         finally:
-            batch.unpersist()
+            reduced.unpersist()
 
     def _merge_reduced(self, batch: DataFrame, positions: DataFrame | None) -> int:
         touched = self._touched(batch)

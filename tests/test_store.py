@@ -50,3 +50,27 @@ def test_resume_applies_only_records_after_stored_positions(spark, sf001, tmp_pa
     newest = {(r.topic, r.partition): r.o for r in log.groupBy("topic", "partition")
               .agg(F.max("offset").alias("o")).collect()}
     assert applied == newest
+
+
+def test_large_collections_get_more_buckets(spark, sf001, tmp_path, monkeypatch):
+    import docfold.sinks.store as store_module
+
+    monkeypatch.setattr(store_module, "TARGET_BUCKET_BYTES", 50_000)
+    log = read_table(spark, sf001, "change_log")
+    path = str(tmp_path / "store")
+    older = log.filter(F.col("offset") % 2 == 0)
+    newer = log.filter(F.col("offset") % 2 == 1)
+    store = merge_collections(routed_changes(older), path, buckets=1)
+    counts = {r.destination: r.n for r in routed_changes(older).groupBy("destination")
+              .agg(F.count_distinct("key").alias("n")).collect()}
+    biggest, smallest = max(counts, key=counts.get), min(counts, key=counts.get)
+    assert store.collection_buckets(biggest) > store.collection_buckets(smallest) >= 1
+    fixed = {d: store.collection_buckets(d) for d in counts}
+    # Reopened and merged again, every collection keeps its count.
+    again = merge_collections(routed_changes(newer), path)
+    assert {d: again.collection_buckets(d) for d in counts} == fixed
+    got = live_rows(again.read()).select("destination", "key", "offset", "partition", "value")
+    assert _rows(got) == _rows(live_documents(log))
+    written = {(r["index_name"], r["bucket"]) for r in again.manifest()}
+    assert len({b for n, b in written if n == biggest}) > 1
+    assert all(b < again.collection_buckets(n) for n, b in written)
