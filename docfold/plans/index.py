@@ -309,3 +309,36 @@ def load_search_index_cluster(spark: SparkSession, tables_dir: str,
     if endpoint:
         send_bulk(lines, endpoint)
     return lines
+
+
+def move_cleanup_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete actions for copies a document left behind when it moved.
+
+    Routing names a document's destination after its payload, so when a
+    document's project or resource changes, later changes go to the new
+    destination and nothing deletes the copy at the old one. Here a key's
+    current destination is the one of its highest-offset routed change;
+    every other destination where the key is still live gets a delete
+    action whose version is that offset, so it beats the stale copy in an
+    externally versioned index. One shuffle per level: the per-(destination,
+    key) winners, then one row per key, both pre-aggregated map-side.
+    """
+    winners = latest_state(routed_changes(_log(spark, tables_dir))
+                           .select("destination", "key", "offset", "is_delete"), keep_deletes=True)
+    current = (winners.groupBy("key")
+               .agg(F.max(F.struct("offset", "destination")).alias("_c"))
+               .select("key", F.col("_c.offset").alias("version"),
+                       F.col("_c.destination").alias("current_destination")))
+    stale = winners.filter(~F.col("is_delete")).join(current, "key").filter(
+        F.col("destination") != F.col("current_destination"))
+    return stale.select(F.lit("delete").alias("action"), F.col("destination").alias("index"),
+                        F.col("key").alias("id"), "version", "current_destination")
+
+
+MOVE_CLEANUP_DELETES_SQL = "WITH " + LATEST_CHANGES + """,
+cur AS (
+  SELECT key, max("offset") AS version, arg_max(destination, ("offset", destination)) AS current_destination
+  FROM latest GROUP BY key)
+SELECT 'delete' AS action, l.destination AS index, l.key AS id, c.version, c.current_destination
+FROM latest l JOIN cur c USING (key)
+WHERE NOT l.is_delete AND l.destination <> c.current_destination"""

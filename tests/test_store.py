@@ -74,3 +74,17 @@ def test_large_collections_get_more_buckets(spark, sf001, tmp_path, monkeypatch)
     written = {(r["index_name"], r["bucket"]) for r in again.manifest()}
     assert len({b for n, b in written if n == biggest}) > 1
     assert all(b < again.collection_buckets(n) for n, b in written)
+
+
+def test_move_deletes_leave_each_key_in_one_destination(spark, sf001):
+    from docfold.plans.index import move_cleanup_deletes
+
+    log = read_table(spark, sf001, "change_log")
+    deletes = move_cleanup_deletes(spark, sf001)
+    assert deletes.count() > 0
+    live = live_documents(log).select("destination", "key")
+    kept = live.join(deletes.select(F.col("index").alias("destination"), F.col("id").alias("key")),
+                     ["destination", "key"], "left_anti")
+    assert kept.groupBy("key").count().filter(F.col("count") > 1).count() == 0
+    removed = live.count() - kept.count()
+    assert removed == deletes.count()
