@@ -320,16 +320,21 @@ def move_cleanup_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
     current destination is the one of its highest-offset routed change;
     every other destination where the key is still live gets a delete
     action whose version is that offset, so it beats the stale copy in an
-    externally versioned index. One shuffle per level: the per-(destination,
-    key) winners, then one row per key, both pre-aggregated map-side.
+    externally versioned index. The log is parsed once: the per-(destination,
+    key) winners are reduced per key to the current destination and the
+    list of destinations where the key is live, a list no longer than the
+    number of destinations. Both steps aggregate map-side before their
+    shuffle, so a key holding a large share of all rows costs one partial
+    row per task.
     """
     winners = latest_state(routed_changes(_log(spark, tables_dir))
                            .select("destination", "key", "offset", "is_delete"), keep_deletes=True)
-    current = (winners.groupBy("key")
-               .agg(F.max(F.struct("offset", "destination")).alias("_c"))
-               .select("key", F.col("_c.offset").alias("version"),
-                       F.col("_c.destination").alias("current_destination")))
-    stale = winners.filter(~F.col("is_delete")).join(current, "key").filter(
+    per_key = winners.groupBy("key").agg(
+        F.max(F.struct("offset", "destination")).alias("_c"),
+        F.collect_list(F.when(~F.col("is_delete"), F.col("destination"))).alias("_live"))
+    stale = per_key.select("key", F.col("_c.offset").alias("version"),
+                           F.col("_c.destination").alias("current_destination"),
+                           F.explode("_live").alias("destination")).filter(
         F.col("destination") != F.col("current_destination"))
     return stale.select(F.lit("delete").alias("action"), F.col("destination").alias("index"),
                         F.col("key").alias("id"), "version", "current_destination")
