@@ -155,9 +155,13 @@ class CollectionStore:
             return self.spark.createDataFrame([], STATE_SCHEMA)
         return self.spark.read.schema(STATE_SCHEMA).parquet(*paths)
 
-    def read(self, live_only: bool = False) -> DataFrame:
-        """The published state; with ``live_only`` delete markers are hidden."""
-        state = self._read_entries(self.manifest())
+    def read(self, live_only: bool = False, version: int | None = None) -> DataFrame:
+        """The published state, or the state as of an earlier published
+        ``version`` (data folders are never overwritten, so every published
+        version stays readable); with ``live_only`` delete markers are hidden."""
+        if version is not None and version not in self._listed("manifest", complete=True):
+            raise ValueError(f"version {version} was never published")
+        state = self._read_entries(self.manifest(version))
         return state.filter(~F.col("is_deleted")) if live_only else state
 
     # ---- writes ---------------------------------------------------------

@@ -88,3 +88,20 @@ def test_move_deletes_leave_each_key_in_one_destination(spark, sf001):
     assert kept.groupBy("key").count().filter(F.col("count") > 1).count() == 0
     removed = live.count() - kept.count()
     assert removed == deletes.count()
+
+
+def test_earlier_versions_stay_readable(spark, sf001, tmp_path):
+    import pytest
+
+    log = read_table(spark, sf001, "change_log")
+    path = str(tmp_path / "store")
+    older = log.filter(F.col("offset") % 2 == 0)
+    first = merge_collections(routed_changes(older), path, buckets=2)
+    v1, state1 = first.version(), _rows(first.read())
+    second = merge_collections(routed_changes(log), path)
+    assert second.version() == v1 + 1
+    assert _rows(second.read(version=v1)) == state1
+    assert _rows(live_rows(second.read(version=v1)).select(
+        "destination", "key", "offset", "partition", "value")) == _rows(live_documents(older))
+    with pytest.raises(ValueError):
+        second.read(version=v1 + 5)
