@@ -118,6 +118,20 @@ def merge_changes_in_batches(spark: SparkSession, tables_dir: str, batches: int
 MERGE_CHANGES_IN_BATCHES_SQL = MERGE_CHANGES_INTO_INDEX_SQL
 
 
+def partition_lag(store: CollectionStore, log: DataFrame) -> DataFrame:
+    """How far the store lags the log, per source partition: the newest
+    offset in the log, the position the store has applied (null if none)
+    and the number of records still to apply. One pass over the log; the
+    stored positions hold one row per source partition."""
+    applied = store.positions().withColumnRenamed("offset", "applied_offset")
+    pending = F.col("applied_offset").isNull() | (F.col("offset") > F.col("applied_offset"))
+    return (log.select("topic", "partition", "offset")
+            .join(applied, ["topic", "partition"], "left")
+            .groupBy("topic", "partition")
+            .agg(F.max("offset").alias("log_end_offset"), F.max("applied_offset").alias("applied_offset"),
+                 F.sum(pending.cast("long")).alias("pending_records")))
+
+
 def resume_from_positions(store: CollectionStore, log: DataFrame) -> int:
     """Resume a stopped sync: apply only the records after the position the
     store has applied for their source partition (all records of a partition

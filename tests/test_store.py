@@ -33,7 +33,9 @@ def test_merges_in_parts_keep_bucket_count_and_equal_whole(spark, sf001, tmp_pat
 
 def test_resume_applies_only_records_after_stored_positions(spark, sf001, tmp_path):
     from docfold.operators.merge import changes_as_state
-    from docfold.plans.index import resume_from_positions
+    from collections import Counter
+
+    from docfold.plans.index import partition_lag, resume_from_positions
 
     log = read_table(spark, sf001, "change_log")
     store = CollectionStore(spark, str(tmp_path / "store"), buckets=2)
@@ -43,7 +45,14 @@ def test_resume_applies_only_records_after_stored_positions(spark, sf001, tmp_pa
         .select(*log.columns)
     store.merge(changes_as_state(routed_changes(first)),
                 positions=first.groupBy("topic", "partition").agg(F.max("offset").alias("offset")))
+    lag = {(r.topic, r.partition): r for r in partition_lag(store, log).collect()}
+    stop = {(r.topic, r.partition): r._stop for r in stops.collect()}
+    behind = Counter((r.topic, r.partition) for r in log.select("topic", "partition", "offset").collect()
+                     if r.offset > stop[(r.topic, r.partition)])
+    assert {k: (v.applied_offset, v.pending_records) for k, v in lag.items()} == \
+        {k: (s, behind.get(k, 0)) for k, s in stop.items()}
     resume_from_positions(store, log)
+    assert all(r.pending_records == 0 for r in partition_lag(store, log).collect())
     got = live_rows(store.read()).select("destination", "key", "offset", "partition", "value")
     assert _rows(got) == _rows(live_documents(log))
     applied = {(r.topic, r.partition): r.offset for r in store.positions().collect()}
