@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docfold.llm.adam import minimise
 from docfold.llm.samples import chosen_rows, held_out, sample_texts
 from docfold.llm.text import flat_utf8, row_blocks
 from docfold.sources.tables import table_path
@@ -95,23 +96,20 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.logits(self.pooled(texts)) / self.temperature, -40, 40)))
 
 
-def fit(x: np.ndarray, y: np.ndarray, steps: int = 600, rate: float = 0.01) -> list[np.ndarray]:
-    """Both layers by Adam on the cross-entropy, both labels weighing the same."""
+def fit(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
+    """Both layers, on the cross-entropy with both labels weighing the same."""
     rng = np.random.default_rng(11)
-    layers = [rng.normal(0, INPUTS ** -0.5, (INPUTS, HIDDEN)), np.zeros(HIDDEN), rng.normal(0, HIDDEN ** -0.5, HIDDEN), np.zeros(())]
-    mean, square = [np.zeros_like(p) for p in layers], [np.zeros_like(p) for p in layers]
     weight = np.where(y > 0, 0.5 / max(y.mean(), 1e-9), 0.5 / max(1 - y.mean(), 1e-9)) / len(y)
-    for step in range(1, steps + 1):
+
+    def slopes(_: int, layers: list[np.ndarray]) -> list[np.ndarray]:
         w1, b1, w2, b2 = layers
         hidden = np.tanh(x @ w1 + b1)
         error = (1 / (1 + np.exp(-np.clip(hidden @ w2 + b2, -40, 40))) - y) * weight
         back = error[:, None] * w2 * (1 - hidden ** 2)
-        for i, slope in enumerate((x.T @ back, back.sum(0), hidden.T @ error, error.sum())):
-            slope = slope + 1e-5 * layers[i]
-            mean[i] = 0.9 * mean[i] + 0.1 * slope
-            square[i] = 0.999 * square[i] + 0.001 * slope ** 2
-            layers[i] = layers[i] - rate * mean[i] / (1 - 0.9 ** step) / (np.sqrt(square[i] / (1 - 0.999 ** step)) + 1e-8)
-    return layers
+        return [x.T @ back, back.sum(0), hidden.T @ error, error.sum()]
+
+    start = [rng.normal(0, INPUTS ** -0.5, (INPUTS, HIDDEN)), np.zeros(HIDDEN), rng.normal(0, HIDDEN ** -0.5, HIDDEN), np.zeros(())]
+    return minimise(start, slopes, steps=600, rate=0.01)
 
 
 def train(sample: pa.Table) -> QualityModel:
