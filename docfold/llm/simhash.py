@@ -143,7 +143,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``text_hash``, ``fingerprint`` (signed
-    64-bit) and ``component_id``, the smallest id in its group.
+    64-bit), ``component_id``, the smallest id in its group, and ``root``, the
+    group's smallest fingerprint.
 
     Words are split at ASCII white space after lower-casing A-Z. A text of
     fewer words than a shingle is one shingle. Null and wordless texts share
@@ -162,7 +163,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, id_colum
               .withColumn("root", F.coalesce("root", "fingerprint")))
     groups = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return prints.join(placed.select("fingerprint", "root").join(groups, "root"), "fingerprint").select(
-        "doc_id", "text_hash", "fingerprint", "component_id")
+        "doc_id", "text_hash", "fingerprint", "component_id", "root")
+
+
+def one_of_each_group(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
+    """``docs`` (doc_id, text) with one row of each group of near-duplicates: the
+    one with the smallest id, or any one if none has an id. All columns stay."""
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first")
+    known_id = lambda column: F.coalesce(column, F.lit(-(1 << 63))).alias("id")
+    kept = (near_duplicates(docs, shingle, radius).groupBy("root").agg(first)
+            .select(known_id(F.col("first.doc_id")), F.col("first.text_hash").alias("text_hash")))
+    rows = docs.select(F.struct("*").alias("doc"), known_id(F.col("doc_id").cast("long")), F.xxhash64("text").alias("text_hash"))
+    return rows.join(kept, ["id", "text_hash"], "left_semi").dropDuplicates(["id", "text_hash"]).select("doc.*")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
