@@ -119,7 +119,7 @@ def sharded(pages: DataFrame, facts: DataFrame, shard_bytes: int) -> DataFrame:
     before = F.sum("size").over(Window.orderBy("cell")) - F.col("size")  # at most about 8 rows for each shard
     sizes = sizes.select("cell", "size", before.alias("before"))
     part = F.when(F.col("size") > shard_bytes, F.conv(F.substring(F.hex("digest"), 1, 4), 16, 10).cast("double") / 65536).otherwise(0.0)
-    return pages.withColumn("cell", cell).join(sizes, "cell").withColumn(
+    return pages.withColumn("cell", cell).join(F.broadcast(sizes), "cell").withColumn(
         "shard", F.floor((F.col("before") + part * F.col("size")) / shard_bytes).cast("long")).drop("cell", "size", "before")
 
 
