@@ -17,6 +17,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -59,7 +60,7 @@ class Vocabulary:
     def symbol_ids(self, symbols: list[str]) -> bytes:
         """Ids as 32-bit integers; a character without a piece becomes its bytes."""
         ids = [i for s in symbols for i in ([self.ids[s]] if s in self.ids else [self.first_byte + b for b in s.encode()])]
-        return np.array(ids, np.int32).tobytes()
+        return array("i", ids).tobytes()
 
     def encode_unit(self, unit: str) -> bytes:
         """Merge the best-scored pair of neighbours, the first of equals, until none is a piece."""
@@ -195,7 +196,7 @@ def decode_column(ids: Column, vocabulary: Vocabulary) -> Column:
     return F.arrow_udf(batches, "string").asNondeterministic()(ids)
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, dictionary_words: int = 1 << 18) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary, dictionary_words: int = 1 << 15) -> DataFrame:
     """``docs`` with ``ids``, the pieces of column ``text``; null and empty texts have none.
 
     An existing column of that name is replaced. ``dictionary_words`` bounds the
