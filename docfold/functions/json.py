@@ -28,9 +28,11 @@ def parse_json(text: Column, first: Column | None = None, last: Column | None =
     """Parse JSON text to a variant; null when the text is not one JSON value.
 
     Spark's variant parser stops after the first value and ignores what
-    follows, so a payload whose last non-blank character cannot close the
-    value it opened is rejected as well. ``first`` and ``last`` may pass the
-    first and last non-blank characters when they are already computed.
+    follows. Trailing text is found by parsing the payload inside an array and
+    inside an object: no text but a single value is valid in both. Texts whose
+    last non-blank character cannot close the value are rejected before that.
+    ``first`` and ``last`` may pass the first and last non-blank characters
+    when they are already computed.
     """
     if first is None:
         first = first_char(text)
@@ -42,7 +44,9 @@ def parse_json(text: Column, first: Column | None = None, last: Column | None =
         .when(first == '"', last == '"')
         .otherwise(F.lit(True))
     )
-    return F.when(closes, F.try_parse_json(text))
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(closes & in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(text))
 
 
 def _is_json_space(c: Column) -> Column:

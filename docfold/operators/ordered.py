@@ -71,9 +71,10 @@ def last_known_before(df: DataFrame, group_cols: Sequence[str], order_col: str,
     within = (Window.partitionBy(*group, "_blk").orderBy(order_col)
               .rowsBetween(Window.unboundedPreceding, -1))
     rows = blocked.withColumn("_in", F.last(value_col, ignorenulls=True).over(within))
-    block_last = (blocked.filter(F.col(value_col).isNotNull()).groupBy(*group, "_blk")
-                  .agg(F.max(F.struct(F.col(order_col).alias("o"), F.col(value_col).alias("v")))
-                       .alias("_last")))
+    # Blocks without a value stay: their rows look back to earlier blocks too.
+    known = F.when(F.col(value_col).isNotNull(),
+                   F.struct(F.col(order_col).alias("o"), F.col(value_col).alias("v")))
+    block_last = blocked.groupBy(*group, "_blk").agg(F.max(known).alias("_last"))
     earlier = (Window.partitionBy(*group).orderBy("_blk")
                .rowsBetween(Window.unboundedPreceding, -1))
     carried = block_last.select(*group, "_blk",

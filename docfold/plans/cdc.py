@@ -14,6 +14,8 @@ from docfold.operators.changes import (
     routed_row_events,
 )
 from docfold.operators.dominance import dominance_counts
+from docfold.session import job_folder
+from docfold.sinks.quarantine import write_quarantine
 from docfold.sources.tables import read_table
 
 
@@ -201,7 +203,11 @@ SELECT lsn, op, reason FROM r WHERE reason IS NOT NULL"""
 
 
 def cdc_rows_to_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Live documents per destination built from relational change events."""
+    """Live documents per destination built from relational change events.
+
+    Events that cannot be applied go to a quarantine folder with their reason."""
+    write_quarantine(cdc_invalid_events(spark, tables_dir).withColumnRenamed("reason", "error"),
+                     job_folder(spark, "cdc-quarantine"))
     routed = routed_row_events(_events(spark, tables_dir)).filter(F.col("reason").isNull())
     latest = (routed.groupBy("destination", "id")
               .agg(F.max(F.struct("lsn", "is_delete", "document_json")).alias("_w"))

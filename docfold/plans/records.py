@@ -231,7 +231,7 @@ def decode_record_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = staged.select(
         *POSITION,
         integer_field(F.col("_k"), "id").alias("key_id"),
-        integer_field(F.col("_k"), "document_partition_key").cast("int").alias("key_partition_key"),
+        integer_field(F.col("_k"), "document_partition_key").try_cast("int").alias("key_partition_key"),
         F.when(F.col("payload_type") == OBJECT, integer_field(F.col("_payload"), "id")).alias("payload_id"),
     )
     return out.withColumn("id_matches", F.col("key_id") == F.col("payload_id"))

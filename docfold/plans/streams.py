@@ -32,9 +32,13 @@ DISTINCT_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()), T.StructField("timestamp", T.TimestampType())])
 
 
+# A micro-batch takes as many files as fit in this size, one at least.
+BATCH_BYTES = 64 << 30
+
+
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_records(spark, table_path(tables_dir, "change_log"), streaming=True,
-                        maxFilesPerTrigger=1)
+                        maxBytesPerTrigger=BATCH_BYTES)
 
 
 def sync_document_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,7 +119,7 @@ def stream_cdc_to_collections(spark: SparkSession, tables_dir: str) -> DataFrame
     folder = job_folder(spark, "cdc-stream")
     path = table_path(tables_dir, "row_changes")
     schema = spark.read.parquet(path).schema
-    events = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(
+    events = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(
         streamable_path(spark, path))
     jobs.stream_row_events(events, folder, f"{folder}/checkpoint")
     return jobs.row_collections(spark, folder, schema)

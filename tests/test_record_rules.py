@@ -17,9 +17,9 @@ DROP = "DROP"
 ROUTING_CASES = [
     (None, DROP),
     ("7", "NOT_OBJECT"),
-    ('{"resourcename":"value","document":"value"}', "MISSING:projectname"),
-    ('{"projectname":"value","document":"value"}', "MISSING:resourcename"),
-    ('{"projectname":"ProjectName","resourcename":"ResourceName"}', "ProjectName$ResourceName"),
+    ('{"id":41,"isdescriptor":false}', "MISSING:projectname"),
+    ('{"id":41,"projectname":"north.lake"}', "MISSING:resourcename"),
+    ('{"id":41,"resourcename":"Bell Schedule v1.2","projectname":"north.lake"}', "north-lake$Bell Schedule v1-2"),
     ('{"projectname":"a.b.c","resourcename":"d.e"}', "a-b-c$d-e"),
     ('{"projectname":"a-b-c","resourcename":"d-e"}', "a-b-c$d-e"),
     ('{"projectname":"a$b","resourcename":"c"}', "a$b$c"),
@@ -42,6 +42,10 @@ ROUTING_CASES = [
     ("null", DROP),
     ("  null \n", DROP),
     ("{bad", "MALFORMED_JSON"),
+    ('{"projectname":"a","resourcename":"b"}{"id":1}', "MALFORMED_JSON"),
+    ('{"projectname":"a","resourcename":"b"} junk }', "MALFORMED_JSON"),
+    ('{"projectname":"a","resourcename":"b"},{"id":1}', "MALFORMED_JSON"),
+    ("null x", "MALFORMED_JSON"),
     ('{"projectname":"a","resourcename":"b"} trailing', "MALFORMED_JSON"),
     (' \n{"projectname":"a","resourcename":"b"}\t ', "a$b"),
 ]
