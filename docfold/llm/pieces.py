@@ -9,7 +9,7 @@ left, which gives the ids that the sentencepiece library gives.
 
 The most frequent words are encoded that way once and shared with all tasks in a
 dictionary of bounded size. A task merges the rarer words it meets by the same
-rule, so that no document's words have to be shuffled.
+rule, many words at once, so that no document's words have to be shuffled.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docfold.llm.text import each_utf8
+from docfold.llm.text import flat_utf8, row_blocks
 from docfold.session import job_folder
 from docfold.sources.tables import table_path
 
@@ -36,6 +37,8 @@ from docfold.sources.tables import table_path
 UNIT = re.compile(r" *[^ \n]+| +|\n")
 SPACE = "▁"
 LONG = 48
+#: Encoded words that a task remembers, the shared ones included.
+REMEMBERED = 1 << 18
 
 
 @dataclass
@@ -44,6 +47,10 @@ class Vocabulary:
     ids: dict[str, int]
     first_byte: int  # id of byte 0; the other bytes follow
     texts: list[bytes]  # by id, what decoding gives
+    characters: np.ndarray  # by code point, the id of its piece or -1
+    ranks: np.ndarray  # by id, the place of its score; -1 at the end, for no piece
+    pairs: np.ndarray  # ids of two pieces that make a third, as one sorted number
+    made: np.ndarray  # the piece that each pair makes
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -55,7 +62,16 @@ class Vocabulary:
         if bytes_at != list(range(bytes_at[0], bytes_at[0] + 256)) or any(UNIT.fullmatch(p) is None for p in plain.values()):
             raise ValueError(f"{path}: byte pieces must be in a row, and pieces within a word")
         texts = [plain[i].encode() if i in plain else bytes([i - bytes_at[0]]) if model.is_byte(i) else b"" for i in every]
-        return cls({p: model.get_score(i) for i, p in plain.items()}, {p: i for i, p in plain.items()}, bytes_at[0], texts)
+        scores, ids = {p: model.get_score(i) for i, p in plain.items()}, {p: i for i, p in plain.items()}
+        characters, ranks = np.full(0x110000, -1, np.int32), np.full(len(texts) + 1, -1, np.int32)
+        for piece, i in ids.items():
+            if len(piece) == 1:
+                characters[ord(piece)] = i
+        ranks[list(ids.values())] = np.unique(list(scores.values()), return_inverse=True)[1]
+        joins = sorted((ids[p[:cut]] * len(texts) + ids[p[cut:]], i) for p, i in ids.items()
+                       for cut in range(1, len(p)) if p[:cut] in ids and p[cut:] in ids)
+        pairs, made = np.array([*joins, (np.iinfo(np.int64).max, -1)], np.int64).T
+        return cls(scores, ids, bytes_at[0], texts, characters, ranks, pairs.copy(), made.copy())
 
     def symbol_ids(self, symbols: list[str]) -> bytes:
         """Ids as 32-bit integers; a character without a piece becomes its bytes."""
@@ -82,6 +98,44 @@ class Vocabulary:
             if at < len(pairs):
                 pairs[at] = scores.get(symbols[at] + symbols[at + 1])
 
+    def pieces_from(self, ids: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The piece that each symbol in ``at`` makes with the next one of its word, or -1."""
+        after = np.minimum(at + 1, len(ids) - 1)
+        pair = ids[at] * len(self.texts) + ids[after]
+        place = np.searchsorted(self.pairs, pair)
+        return np.where((self.pairs[place] == pair) & (word[after] == word[at]) & (after > at), self.made[place], -1)
+
+    def encode_units(self, units: list[str]) -> list[bytes]:
+        """``encode_unit`` of each word. Every step makes one merge in each word that has one left."""
+        sizes = np.array([len(u) for u in units], np.int64)
+        ids = self.characters[np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)].astype(np.int64)
+        word = np.repeat(np.arange(len(units)), sizes)
+        alone = sizes > LONG
+        alone[word[ids < 0]] = True  # a character without a piece
+        ids, word = ids[~alone[word]], word[~alone[word]]
+        made = self.pieces_from(ids, word, np.arange(len(ids)))
+        ended = []
+        while len(ids):
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            ranks = self.ranks[made]
+            best = np.repeat(np.maximum.reduceat(ranks, starts), np.diff(starts, append=len(ids)))
+            ended.append((word[best < 0], ids[best < 0]))
+            more = best >= 0
+            ids, word, made, top = ids[more], word[more], made[more], np.flatnonzero((ranks == best)[more])
+            left = top[np.diff(word[top], prepend=-1) != 0]  # the first of equals
+            ids[left] = made[left]
+            rest = np.ones(len(ids), bool)
+            rest[left + 1] = False
+            ids, word, made = ids[rest], word[rest], made[rest]
+            left -= np.arange(len(left))
+            changed = np.concatenate([left, np.maximum(left - 1, 0)])
+            made[changed] = self.pieces_from(ids, word, changed)
+        word, ids = (np.concatenate(part) for part in zip(*ended)) if ended else (word, ids)
+        data = ids[np.argsort(word, kind="stable")].astype(np.int32).tobytes()
+        ends = 4 * np.cumsum(np.bincount(word, minlength=len(units)))
+        return [self.encode_unit(unit) if single else data[start:end]
+                for unit, single, (start, end) in zip(units, alone.tolist(), pairwise([0, *ends.tolist()]))]
+
     def merge_long(self, symbols: list[str]) -> list[str]:
         """The same for very long words, with a heap of candidate pairs."""
         after, before = [*range(1, len(symbols)), -1], [*range(-1, len(symbols) - 1)]
@@ -152,29 +206,26 @@ def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return lattice.withColumn("cuts", cuts).select("word", F.flatten(symbols).alias("ids"))
 
 
-class Encodings(dict):
-    """Ids of the words of one batch: looked up among the frequent ones, or merged once."""
-
-    def __init__(self, frequent: dict[str, bytes], vocabulary: Vocabulary) -> None:
-        super().__init__()
-        self.frequent, self.vocabulary = frequent, vocabulary
-
-    def __missing__(self, unit: str) -> bytes:
-        found = self[unit] = self.frequent.get(unit) or self.vocabulary.encode_unit(unit)
-        return found
-
-
 def encode_column(text: Column, shared: Broadcast) -> Column:
     """Ids of a text column; ``shared`` holds the frequent words and the vocabulary."""
-    def batch(texts: pa.Array) -> pa.Array:
-        encodings, found = Encodings(*shared.value), []
-        for text in each_utf8(texts):
-            units = UNIT.findall(" " + text.decode().replace(SPACE, " ")) if text else []
-            found.append(b"".join(map(encodings.__getitem__, units)))
-        offsets = np.cumsum([0, *(len(ids) // 4 for ids in found)])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
-
-    return F.arrow_udf(batch, "array<int>").asNondeterministic()(text)
+    def batches(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        frequent, vocabulary = shared.value
+        known = dict(frequent)
+        for batch in texts:
+            flat, bounds = flat_utf8(batch)
+            found = []
+            for first, last in row_blocks(bounds):
+                units = [UNIT.findall(" " + flat[start:end].tobytes().decode().replace(SPACE, " ")) if end > start else []
+                         for start, end in pairwise(bounds[first:last + 1])]
+                if len(known) > REMEMBERED:
+                    known = dict(frequent)
+                new = list(set().union(*units).difference(known))
+                known.update(zip(new, vocabulary.encode_units(new)))
+                found += [b"".join(map(known.__getitem__, own)) for own in units]
+            offsets = np.cumsum([0, *(len(ids) // 4 for ids in found)])
+            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+
+    return F.arrow_udf(batches, "array<int>").asNondeterministic()(text)
 
 
 def decode_column(ids: Column, vocabulary: Vocabulary) -> Column:

@@ -36,3 +36,10 @@ def test_lattice_equals_the_library(spark, sf001, library):
     for r in found:
         expected = library.encode("\n" + r.word)  # the line break keeps the library from putting a space before the word
         assert r.ids == expected[2:], r.word
+
+
+def test_many_words_at_once_equal_single_words():
+    rng, vocabulary = random.Random(3), Vocabulary.load(PATH)
+    words = ["", "a", " é", "🙂x", " " * 7, "ab" * 40, *(" " + "".join(rng.choices("etaoinshrdlu.1é🙂", k=rng.randint(1, 40))) for _ in range(3000))]
+    assert vocabulary.encode_units(words) == [vocabulary.encode_unit(w) for w in words]
+    assert vocabulary.encode_units([]) == []
