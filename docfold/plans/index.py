@@ -3,9 +3,10 @@ sync, merge, batched and resumed merges, purges and reconciliation."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from docfold.functions.names import index_name
 from docfold.operators.actions import index_actions
 from docfold.operators.chain import route_and_tombstone
 from docfold.operators.checks import ERROR, inspect_records
@@ -214,7 +215,7 @@ def untouched_index_documents(spark: SparkSession, tables_dir: str) -> DataFrame
     """Live stored documents that receive no change at all."""
     stored = read_table(spark, tables_dir, "index_state").filter(~F.col("is_deleted"))
     touched = routed_changes(_log(spark, tables_dir)).select(
-        F.col("destination").alias("index_name"), F.col("key").alias("doc_key"))
+        F.col("destination").alias("index_name"), F.col("key").alias("doc_key")).distinct()
     return stored.join(touched, ["index_name", "doc_key"], "left_anti").select(
         "index_name", "doc_key", "version", "updated_at")
 
@@ -304,6 +305,19 @@ SELECT destination AS topic, "partition", "offset", key,
 FROM routed"""
 
 
+def shared_index_names(destinations: DataFrame) -> DataFrame:
+    """Each distinct ``destination`` with the name a search index accepts for
+    it, and whether another destination would go to the same index."""
+    named = destinations.select("destination").distinct().withColumn("index_name", index_name("destination"))
+    sharing = F.count("index_name").over(Window.partitionBy("index_name"))
+    return named.select("destination", "index_name", (sharing > 1).alias("collides"))
+
+
+def index_name_sanitizing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index names for all destinations of the change log, and which of them collide."""
+    return shared_index_names(routed_changes(_log(spark, tables_dir), require_key=False))
+
+
 def deliver_to_message_broker(spark: SparkSession, tables_dir: str,
                               bootstrap_servers: str | None = None) -> DataFrame:
     """Routed records and tombstones as produced to one log per destination;

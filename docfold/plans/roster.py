@@ -8,49 +8,22 @@ from pyspark.sql import functions as F
 
 from docfold.functions.names import destination_name
 from docfold.operators.changes import snapshot_to_records
-from docfold.sources.tables import read_table, table_path
+from docfold.sources.tables import read_table
 
 # Routing fields written into every roster record, and the source topic.
 ROSTER_PROJECT, ROSTER_RESOURCE, ROSTER_TOPIC = "roster", "Student", "student_roster"
 
 
-def read_roster_ranges(spark: SparkSession, tables_dir: str, ranges: int | None = None) -> DataFrame:
-    """Read the roster split into ``ranges`` parallel ranges of student_usi
-    (by default one per core of the cluster).
-
-    The ranges come from the key's min and max, the way a partitioned JDBC
-    read (``partitionColumn``, ``lowerBound``, ``upperBound``,
-    ``numPartitions``) splits a source table, so each range is read by its
-    own tasks; on Parquet each range scan skips row groups outside it.
-    """
-    ranges = ranges or spark.sparkContext.defaultParallelism
-    roster = read_table(spark, tables_dir, "student_roster", spread=False)
-    lo, hi = roster.agg(F.min("student_usi"), F.max("student_usi")).first()
-    if lo is None:
-        return roster
-    step = max(1, (hi - lo + ranges) // ranges)
-    parts = []
-    path = table_path(tables_dir, "student_roster")
-    for i in range(ranges):
-        a, b = lo + i * step, lo + (i + 1) * step
-        if a > hi:
-            break
-        parts.append(spark.read.parquet(path)
-                     .filter((F.col("student_usi") >= a) & (F.col("student_usi") < b)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def _roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Exact duplicate rows are one row.
     return read_table(spark, tables_dir, "student_roster").distinct()
 
 
 def initial_load_students(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The roster as keyed upsert records for the student collection."""
-    roster = read_roster_ranges(spark, tables_dir).distinct()
+    """The roster as keyed upsert records for the student collection, in
+    parallel ranges of ``student_usi``: one scan, whose ranges also bring exact
+    duplicates together."""
+    roster = read_table(spark, tables_dir, "student_roster", spread=False).repartitionByRange("student_usi").distinct()
     records = snapshot_to_records(
         roster, ROSTER_TOPIC, ["student_usi"],
         extra_fields={"projectname": F.lit(ROSTER_PROJECT), "resourcename": F.lit(ROSTER_RESOURCE)})

@@ -20,9 +20,6 @@ from docfold.sources.records import read_records, streamable_path
 from docfold.sources.tables import table_path
 from docfold.streaming import jobs
 
-HOURLY_SCHEMA = T.StructType([
-    T.StructField("destination", T.StringType()), T.StructField("window_start", T.TimestampType()),
-    T.StructField("upserts", T.LongType()), T.StructField("deletes", T.LongType())])
 ERROR_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("error", T.StringType()),
     T.StructField("rows", T.LongType())])
@@ -65,8 +62,7 @@ def stream_change_rate_windows(spark: SparkSession, tables_dir: str) -> DataFram
     """Routed upserts and deletes per destination and UTC hour, from a stream."""
     folder = job_folder(spark, "rate-stream")
     jobs.stream_hourly_changes(_stream(spark, tables_dir), f"{folder}/counts", f"{folder}/checkpoint")
-    return jobs.sum_partials(spark, f"{folder}/counts/epoch=*", ["destination", "window_start"],
-                             ["upserts", "deletes"], HOURLY_SCHEMA)
+    return jobs.hourly_changes(spark, f"{folder}/counts")
 
 
 STREAM_CHANGE_RATE_WINDOWS_SQL = "WITH " + CHECKED_CHANGES + """,
@@ -81,7 +77,7 @@ def stream_error_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_folder(spark, "error-stream")
     jobs.stream_error_monitor(_stream(spark, tables_dir), f"{folder}/counts",
                               f"{folder}/quarantine", f"{folder}/checkpoint")
-    return jobs.sum_partials(spark, f"{folder}/counts/epoch=*", ["window_start", "error"], ["rows"],
+    return jobs.sum_partials(spark, f"{folder}/counts", ["window_start", "error"], ["rows"],
                              ERROR_SCHEMA)
 
 

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import json
 import time
+import urllib.error
 import urllib.request
-from typing import Iterable
+from typing import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,9 +35,9 @@ def broker_records(routed: DataFrame) -> DataFrame:
 def deliver(records: DataFrame, bootstrap_servers: str, **options) -> None:
     """Produce records with Spark's Kafka sink (``topic`` column per row).
 
-    The sink retries failed sends, so a record can arrive twice; with the
-    position header and the producer's idempotence the consumer sees each
-    position once.
+    Delivery is at least once: a task that Spark runs again sends its records
+    again. A consumer that has to see each one once drops the repeats by the
+    position header.
     """
     (records.select("topic", "key", "value", "headers").write.format("kafka")
      .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -50,6 +51,8 @@ def bulk_lines(actions: DataFrame) -> DataFrame:
     ``meta`` is the action line; upserts carry the document in ``source``.
     The version is passed as an external version, so the cluster rejects an
     action older than what it holds and a retry or replay changes nothing.
+    Line breaks between the tokens of a document become spaces, because a bulk
+    request ends each document at one.
     """
     meta_fields = F.struct(F.col("index").alias("_index"), F.col("id").alias("_id"),
                            F.col("version").alias("version"),
@@ -57,44 +60,77 @@ def bulk_lines(actions: DataFrame) -> DataFrame:
     meta = F.when(F.col("action") == "delete", F.to_json(F.struct(meta_fields.alias("delete")))) \
         .otherwise(F.to_json(F.struct(meta_fields.alias("index"))))
     return actions.select("index", "id", "version", "action", meta.alias("meta"),
-                          F.col("document").alias("source"))
+                          F.translate("document", "\r\n", "  ").alias("source"))
 
 
-def _post(endpoint: str, body: bytes, retries: int, backoff: float) -> None:
+# Replies that ask to send an action again, and the one that says a newer version is stored.
+BUSY, CONFLICT = 429, 409
+
+
+def post_bulk(endpoint: str, body: bytes) -> dict:
+    """Send one bulk request and return the cluster's reply."""
+    request = urllib.request.Request(endpoint.rstrip("/") + "/_bulk", data=body, method="POST",
+                                     headers={"Content-Type": "application/x-ndjson"})
+    with urllib.request.urlopen(request, timeout=60) as response:
+        return json.loads(response.read())
+
+
+def send_actions(actions: list[str], post: Callable[[bytes], dict], retries: int = 5, backoff: float = 0.5) -> None:
+    """Send bulk actions until the cluster has taken each one.
+
+    Actions it was too busy for or failed on are sent again, alone. A version
+    conflict means that a newer version is stored already. Any other refusal
+    would come back each time, so it raises an error once the rest is sent.
+    """
+    refused: list[str] = []
     for attempt in range(retries + 1):
+        if attempt:
+            time.sleep(backoff * 2 ** (attempt - 1))
         try:
-            req = urllib.request.Request(endpoint.rstrip("/") + "/_bulk", data=body, method="POST",
-                                         headers={"Content-Type": "application/x-ndjson"})
-            with urllib.request.urlopen(req, timeout=60) as resp:
-                reply = json.loads(resp.read())
-            failed = [i for i in reply.get("items", [])
-                      if next(iter(i.values())).get("status", 200) >= 500]
-            if not failed:
-                return
+            items = post("".join(actions).encode("utf-8"))["items"]
+        except urllib.error.HTTPError as error:
+            if attempt == retries or (error.code < 500 and error.code != BUSY):
+                raise
+            continue
         except OSError:
             if attempt == retries:
                 raise
-        time.sleep(backoff * (2 ** attempt))
-    raise RuntimeError("bulk request kept failing")
-
-
-def send_bulk(lines: DataFrame, endpoint: str, batch_actions: int = 1000, retries: int = 5,
+            continue
+        again = []
+        for action, item in zip(actions, items, strict=True):
+            result = next(iter(item.values()))
+            status = result["status"]
+            if status == BUSY or status >= 500:
+                again.append(action)
+            elif status >= 400 and status != CONFLICT and not (status == 404 and "delete" in item):
+                refused.append(f"{result.get('_index')}/{result.get('_id')}: {status} {result.get('error')}")
+        actions = again
+        if not actions:
+            break
+    if actions or refused:
+        raise RuntimeError(f"{len(actions)} actions kept failing, {len(refused)} were refused, first: {refused[:3]}")
+
+
+def requests(rows: Iterable, most_bytes: int) -> Iterator[list[str]]:
+    """Group actions into requests of at most ``most_bytes``, one action at least."""
+    chunk, size = [], 0
+    for row in rows:
+        action = "".join(f"{line}\n" for line in (row["meta"], row["source"]) if line is not None)
+        length = len(action.encode("utf-8"))
+        if chunk and size + length > most_bytes:
+            yield chunk
+            chunk, size = [], 0
+        chunk.append(action)
+        size += length
+    if chunk:
+        yield chunk
+
+
+def send_bulk(lines: DataFrame, endpoint: str, request_bytes: int = 8 << 20, retries: int = 5,
               backoff: float = 0.5) -> None:
-    """Send bulk lines from every partition in batches, retrying failures.
-
-    Version conflicts (a newer version already stored) are expected on
-    replays and are not retried.
-    """
+    """Send the bulk lines of every partition; see ``send_actions`` for retries."""
     def send_partition(rows: Iterable) -> None:
-        chunk: list[str] = []
-        for r in rows:
-            chunk.append(r["meta"])
-            if r["source"] is not None:
-                chunk.append(r["source"])
-            if len(chunk) >= 2 * batch_actions:
-                _post(endpoint, ("\n".join(chunk) + "\n").encode("utf-8"), retries, backoff)
-                chunk = []
-        if chunk:
-            _post(endpoint, ("\n".join(chunk) + "\n").encode("utf-8"), retries, backoff)
+        for actions in requests(rows, request_bytes):
+            send_actions(actions, lambda body: post_bulk(endpoint, body), retries, backoff)
 
     lines.select("meta", "source").foreachPartition(send_partition)

@@ -28,7 +28,8 @@ def write_records(df: DataFrame, path: str | None = None, format: str = "parquet
         out = df.select("topic", "key", "value", *(["headers"] if "headers" in df.columns else []))
         out.write.format("kafka").options(**options).save()
         return
-    df.write.mode(mode).format(format).options(**options).partitionBy("topic").save(path)
+    # One topic's rows go to few tasks, a large topic's to several.
+    df.hint("rebalance", "topic").write.mode(mode).format(format).options(**options).partitionBy("topic").save(path)
 
 
 def write_actions(actions: DataFrame, path: str, mode: str = "errorifexists") -> None:

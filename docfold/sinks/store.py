@@ -30,9 +30,8 @@ from pyspark.sql import types as T
 
 from docfold.operators.merge import STATE_COLUMNS, STATE_KEYS, STATE_SCHEMA, reduce_changes
 
-# Target size of one bucket file, and the most buckets a store uses.
+# Target size of one bucket file.
 TARGET_BUCKET_BYTES = 256 << 20
-MAX_BUCKETS = 4096
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("coll", T.StringType()),
@@ -89,7 +88,7 @@ class CollectionStore:
             jp = jvm.org.apache.hadoop.fs.Path(path)
             total += jp.getFileSystem(conf).getContentSummary(jp).getLength()
         buckets = -(-total // (TARGET_BUCKET_BYTES * max(1, collections)))
-        return cls(spark, root, buckets=int(min(MAX_BUCKETS, max(1, buckets))))
+        return cls(spark, root, buckets=int(max(1, buckets)))
 
     # ---- versions -------------------------------------------------------
     def _listed(self, kind: str, complete: bool) -> list[int]:
@@ -181,7 +180,7 @@ class CollectionStore:
         for r in sizes:
             if r["index_name"] not in self._coll_buckets:
                 need = -(-int(r["bytes"]) // TARGET_BUCKET_BYTES)
-                self._coll_buckets[r["index_name"]] = int(min(MAX_BUCKETS, max(self.buckets, need)))
+                self._coll_buckets[r["index_name"]] = int(max(self.buckets, need))
 
     def _bucketed(self, state: DataFrame) -> DataFrame:
         count = F.lit(self.buckets)

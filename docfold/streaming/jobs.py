@@ -2,16 +2,18 @@
 
 Every job checkpoints its progress, so a stopped job resumes where it left
 off. Sinks are exactly-once: ``foreachBatch`` writers key their output by
-the micro-batch id and skip a batch already written, store merges are
-idempotent, and the file sink keeps its own commit log.
+the micro-batch id, skip a batch already written and leave unfinished attempts
+unread, store merges are idempotent, and the file sink keeps its own commit log.
 """
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from docfold.functions.time import utc_hour_start
@@ -22,30 +24,34 @@ from docfold.operators.merge import changes_as_state
 from docfold.operators.state import routed_changes
 from docfold.sinks.store import CollectionStore
 
-# Records arrive up to six hours late in event time; the watermark delay
-# that bounds de-duplication state leaves a margin above that.
-DEFAULT_LATENESS = "12 hours"
-
-
-def _done(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _finished(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write was committed."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    return [status.getPath().getParent().toString() for status in found]
 
 
 def write_batch_once(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write one micro-batch's output to its own folder unless a previous
-    attempt of the same batch already completed it (``_SUCCESS`` present).
+    """Write one micro-batch's output below its own folder unless an earlier
+    attempt of the same batch completed it.
 
-    An attempt that failed before its job commit left its files under
-    ``_temporary``, which readers skip, so a retry adds to the same folder
-    instead of failing on it."""
-    if _done(df.sparkSession, path):
+    Each attempt has a folder of its own, so what an unfinished one left behind
+    neither mixes with the retry's rows nor has to be deleted. ``read_batches``
+    reads the completed attempts alone."""
+    if _finished(df.sparkSession, f"{path}/attempt=*"):
         return
-    writer = df.write.mode("append")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    writer.parquet(f"{path}/attempt={uuid.uuid4().hex}")
+
+
+def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Rows of all completed batches that ``write_batch_once`` wrote to ``folder/epoch=<n>``."""
+    paths = _finished(spark, f"{folder}/epoch=*/attempt=*")
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(*schema.names)
 
 
 def run(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None] | None = None,
@@ -88,22 +94,11 @@ def sync_stream(records: DataFrame, folder: str, checkpoint: str,
     return store
 
 
-def dedupe_replays(records: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Drop re-delivered records: each (topic, partition, offset) passes once.
-
-    Copies of a position are identical, timestamp included, so the event
-    time joins the key and the watermark bounds the state kept for it.
-    """
-    return (records.withWatermark("timestamp", lateness)
-            .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
-
-
 def distinct_positions(records: DataFrame) -> DataFrame:
     """Drop re-delivered records whatever their arrival order: each
     (topic, partition, offset) passes once.
 
-    Unlike ``dedupe_replays`` this keeps no watermark, so a copy that comes
-    back days later, or a batch of old offsets read after newer ones, is
+    There is no watermark, so a copy that comes back days later, or a batch of old offsets read after newer ones, is
     still recognised. The price is state: one small entry per position seen,
     hash-partitioned over the state store's shuffle partitions and saved in
     the checkpoint. On a cluster, run it with the RocksDB state store
@@ -127,23 +122,32 @@ def stream_index_actions(records: DataFrame, out: str, checkpoint: str) -> None:
     run(index_actions(routed_changes(records)), checkpoint, sink=("json", out))
 
 
-def stream_hourly_changes(records: DataFrame, out: str, checkpoint: str,
-                          lateness: str = DEFAULT_LATENESS) -> None:
-    """Routed upserts and deletes per destination and UTC hour.
+POSITION_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("destination", T.StringType()),
+    T.StructField("window_start", T.TimestampType()), T.StructField("is_delete", T.BooleanType())])
 
-    Replays are dropped with watermark-bounded state; each micro-batch then
-    writes its partial hourly counts under its batch id, and readers add
-    the partials up (see ``sum_partials``).
-    """
-    routed = routed_changes(dedupe_replays(records, lateness), require_key=False)
 
+def stream_hourly_changes(records: DataFrame, out: str, checkpoint: str) -> None:
+    """Capture the hour of every routed change, without payloads, for ``hourly_changes``.
+
+    The stream itself keeps no state, so a record may be late by any time and
+    files may come in any order."""
     def handle(batch: DataFrame, epoch: int) -> None:
-        d = F.col("is_delete")
-        partial = (batch.groupBy("destination", utc_hour_start(F.col("timestamp")).alias("window_start"))
-                   .agg(F.sum((~d).cast("long")).alias("upserts"), F.sum(d.cast("long")).alias("deletes")))
-        write_batch_once(partial, f"{out}/epoch={epoch}")
+        hour = utc_hour_start(F.col("timestamp")).alias("window_start")
+        routed = routed_changes(batch, require_key=False)
+        write_batch_once(routed.select("topic", "partition", "offset", "destination", hour, "is_delete").distinct(),
+                         f"{out}/epoch={epoch}")
+
+    run(records, checkpoint, handle)
+
 
-    run(routed, checkpoint, handle)
+def hourly_changes(spark: SparkSession, out: str) -> DataFrame:
+    """Upserts and deletes per destination and UTC hour; a position delivered again counts once."""
+    changes = read_batches(spark, out, POSITION_SCHEMA).dropDuplicates(["topic", "partition", "offset"])
+    d = F.col("is_delete")
+    return changes.groupBy("destination", "window_start").agg(
+        F.count_if(~d).alias("upserts"), F.count_if(d).alias("deletes"))
 
 
 def stream_error_monitor(records: DataFrame, out: str, quarantine: str, checkpoint: str) -> None:
@@ -163,7 +167,7 @@ def stream_error_monitor(records: DataFrame, out: str, quarantine: str, checkpoi
 def sum_partials(spark: SparkSession, path: str, keys: list[str], values: list[str],
                  schema) -> DataFrame:
     """Add up per-batch partial counts written by the monitors."""
-    parts = spark.read.schema(schema).parquet(path)
+    parts = read_batches(spark, path, schema)
     return parts.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
 
 
@@ -191,7 +195,7 @@ def row_collections(spark: SparkSession, folder: str, schema) -> DataFrame:
     the highest lsn wins whatever the arrival order, and a delete without
     routing fields takes the destination of the id's latest earlier
     routable event."""
-    log = spark.read.schema(schema).parquet(f"{folder}/events/epoch=*")
+    log = read_batches(spark, f"{folder}/events", schema)
     routed = routed_row_events(log).filter(F.col("reason").isNull())
     latest = (routed.groupBy("destination", "id")
               .agg(F.max(F.struct("lsn", "is_delete", "document_json")).alias("_w"))
@@ -205,6 +209,6 @@ def live_counts(store: CollectionStore) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("live_documents")))
 
 
-__all__ = ["DEFAULT_LATENESS", "OK", "dedupe_replays", "distinct_positions", "live_counts", "row_collections", "run", "stream_distinct_records",
-           "stream_error_monitor", "stream_hourly_changes", "stream_index_actions", "stream_row_events", "sum_partials",
-           "sync_stream", "write_batch_once"]
+__all__ = ["OK", "distinct_positions", "hourly_changes", "live_counts", "read_batches", "row_collections", "run",
+           "stream_distinct_records", "stream_error_monitor", "stream_hourly_changes", "stream_index_actions", "stream_row_events",
+           "sum_partials", "sync_stream", "write_batch_once"]

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from docfold.operators.state import routed_changes
 from docfold.plans.index import live_rows, sync_collections
 from docfold.sinks.store import CollectionStore
 from docfold.sources.records import read_records
@@ -101,11 +102,28 @@ def test_dedupe_stream_passes_each_position_once(spark, split, tmp_path):
     assert got.count() == whole
 
 
-def test_batch_write_retries_over_an_unfinished_attempt(spark, tmp_path):
+def test_batch_write_replaces_an_unfinished_attempt(spark, tmp_path):
     path = str(tmp_path / "epoch=3")
-    # An earlier attempt that died before its job commit left only this behind.
-    os.makedirs(os.path.join(path, "_temporary", "0"))
+    # An earlier attempt that died while it committed left data but no marker.
+    spark.range(5).withColumnRenamed("id", "n").write.parquet(f"{path}/attempt=0")
+    os.remove(f"{path}/attempt=0/_SUCCESS")
     df = spark.range(5).withColumnRenamed("id", "n")
     jobs.write_batch_once(df, path)
     jobs.write_batch_once(df, path)
-    assert sorted(r.n for r in spark.read.parquet(path).collect()) == list(range(5))
+    assert sorted(r.n for r in jobs.read_batches(spark, str(tmp_path), df.schema).collect()) == list(range(5))
+    assert jobs.read_batches(spark, str(tmp_path / "none"), df.schema).count() == 0
+
+
+@pytest.mark.parametrize("order", ["time", "reverse", "partition"])
+def test_hourly_changes_lose_no_row_in_any_file_order(spark, sf001, tmp_path, order):
+    log = read_table(spark, sf001, "change_log", spread=False)
+    cuts = log.approxQuantile("offset", [0.25, 0.5, 0.75], 0.0)
+    by_offset = sum((F.col("offset") > c).cast("int") for c in cuts)
+    part = F.pmod(F.col("partition"), F.lit(4)) if order == "partition" else by_offset
+    inbox, out = str(tmp_path / "inbox"), str(tmp_path / "out")
+    for i in (range(3, -1, -1) if order == "reverse" else range(4)):
+        log.where(part == i).coalesce(1).write.mode("append").parquet(inbox)
+        jobs.stream_hourly_changes(read_records(spark, inbox, streaming=True), out, str(tmp_path / "ck"))
+    routed = routed_changes(log, require_key=False)
+    expected = routed.select("topic", "partition", "offset").distinct().count()
+    assert jobs.hourly_changes(spark, out).agg(F.sum(F.col("upserts") + F.col("deletes"))).first()[0] == expected
