@@ -7,8 +7,10 @@ Only contents that the cache lacks are encoded, and their counts are appended.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,37 @@ from docfold.sources.tables import table_path
 
 CACHE = "digest binary, tokenizer string, n_tokens long"
 BATCH_CHARS = 1 << 20
+#: Characters of the words whose counts a task remembers.
+REMEMBERED_CHARS = 1 << 22
+#: Parts of a text that begin at each space before a non-space, and nowhere else.
+WORD = re.compile(r".[^ ]*(?: +(?!\S)[^ ]*)*", re.DOTALL)
+
+
+def cuts_at_spaces(settings: dict) -> bool:
+    """Whether a tokenizer lets no token reach over the start of a ``WORD``."""
+    before = settings.get("pre_tokenizer") or {}
+    return (before.get("type") == "ByteLevel" and before.get("use_regex", True)
+            and not before.get("add_prefix_space") and not settings.get("normalizer"))
+
+
+def word_by_word(count: Callable[[list[str]], list[int]], added: list[str]) -> Callable[[list[str]], list[int]]:
+    """``count`` for whole texts, calling it once for each distinct word. A text
+    with one of the ``added`` tokens, which may reach over spaces, is one word."""
+    known: dict[str, int] = {}
+    size = 0
+
+    def counts(texts: list[str]) -> list[int]:
+        nonlocal size
+        words = [[text] if any(token in text for token in added) else WORD.findall(text) for text in texts]
+        if size > REMEMBERED_CHARS:
+            known.clear()
+            size = 0
+        new = list(set().union(*words).difference(known))
+        known.update(zip(new, count(new)))
+        size += sum(map(len, new))
+        return [sum(map(known.__getitem__, own)) for own in words]
+
+    return counts
 
 
 def count_column(text, vocabulary: bytes, model: bool):
@@ -38,6 +71,9 @@ def count_column(text, vocabulary: bytes, model: bool):
             tokenizer.no_truncation()
             tokenizer.no_padding()
             count = lambda part: [len(e) for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            settings = json.loads(vocabulary)
+            if cuts_at_spaces(settings):
+                count = word_by_word(count, [token["content"] for token in settings.get("added_tokens", [])])
         for batch in texts:
             counts, part, size = [], [], 0
             for text in batch:

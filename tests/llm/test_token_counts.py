@@ -8,7 +8,8 @@ import tokenizers
 
 from docfold.llm.token_counts import token_counts
 
-TEXTS = ["plain words here", None, "", "plain words here", "<|endoftext|> inside", "Größe\n\n  tabs\t🙂 " * 400, " "]
+TEXTS = ["plain words here", None, "", "plain words here", "<|endoftext|> inside", "Größe\n\n  tabs\t🙂 " * 400, " ",
+         "  two  spaces \n \n and\t tabs  ", "a <|endoftext|> b  <|endoftext|>", "\u3000wide \u3000 \u00a0x \x1c y \x85 z", "it's 3 o'clock, 100 % sure ..."]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "piece_bpe_32k.model"])
