@@ -39,9 +39,18 @@ def test_initial_load_parses_back_to_distinct_roster_rows(spark, sf001):
     assert got == expected
 
 
+def _on_one_line(document):
+    """The document as a bulk request carries it: the same JSON without line breaks."""
+    if document is None:
+        return None
+    line = document.replace("\r", " ").replace("\n", " ")
+    assert json.loads(line) == json.loads(document)
+    return line
+
+
 def test_bulk_lines_round_trip_to_index_actions(spark, sf001):
     lines = index.load_search_index_cluster(spark, sf001)
-    want = Counter((r["action"], r["index"], r["id"], r["version"], r["document"])
+    want = Counter((r["action"], r["index"], r["id"], r["version"], _on_one_line(r["document"]))
                    for r in index.bulk_index_actions(spark, sf001).collect())
     got = Counter()
     for r in lines.collect():
@@ -50,6 +59,7 @@ def test_bulk_lines_round_trip_to_index_actions(spark, sf001):
         assert body["version_type"] == "external_gte"
         assert (body["_index"], body["_id"], body["version"]) == (r["index"], r["id"], r["version"])
         assert (r["source"] is None) == (r["action"] == "delete")
+        assert r["source"] is None or not {"\r", "\n"} & set(r["source"])
         got[(r["action"], body["_index"], body["_id"], body["version"], r["source"])] += 1
     assert got == want
 
