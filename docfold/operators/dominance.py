@@ -8,8 +8,10 @@ three disjoint parts that together cover every later, smaller row j:
 
 * A: same value range, counted inside each range;
 * B: same order block, smaller value range, counted inside each block;
-* C: later block and smaller value range, counted on the small table of
-  occupied (block, range) cells with their row counts.
+* C: later block and smaller value range, counted on the table of occupied
+  (block, range) cells with their row counts. Cells are counted the same way:
+  neighbouring ranges and blocks are joined, level by level, until the cells
+  that are left fit one group.
 
 Each part uses the same vectorized merge count on one group of bounded
 size (``applyInPandas``); no pair of rows is ever materialized.
@@ -71,10 +73,31 @@ def _count_in_group(order_col: str, value_col: str, out: str):
     return fn
 
 
-def _count_cells(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["_b", "_q"], kind="stable")
-    counts = later_smaller(pdf["_q"].to_numpy(), pdf["_w"].to_numpy())
-    return pd.DataFrame({"_b": pdf["_b"].to_numpy(), "_q": pdf["_q"].to_numpy(), "_c": counts})
+def _count_cells(range_col: str):
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["_b", "_q"], kind="stable")
+        counts = later_smaller(pdf[range_col].to_numpy(), pdf["_w"].to_numpy())
+        return pd.DataFrame({"_b": pdf["_b"].to_numpy(), "_q": pdf["_q"].to_numpy(), "_c": counts})
+    return fn
+
+
+def _cell_counts(cells: DataFrame, ranges: int, group_rows: int) -> DataFrame:
+    """For each cell (``_b``, ``_q``), the rows ``_w`` in cells of a later block
+    and a smaller range; both numbers are below ``ranges``. No group holds more
+    than ``group_rows`` cells, or twice ``ranges`` if that is more."""
+    result = "_b int, _q int, _c long"
+    if ranges * ranges <= group_rows:
+        return cells.groupBy(F.lit(0).alias("_all")).applyInPandas(_count_cells("_q"), result)
+    joined = max(2, group_rows // ranges)
+    cells = cells.withColumn("_bb", F.floor(F.col("_b") / joined).cast("int")) \
+        .withColumn("_qq", F.floor(F.col("_q") / joined).cast("int"))
+    near = cells.groupBy("_qq").applyInPandas(_count_cells("_q"), result)
+    beside = cells.groupBy("_bb").applyInPandas(_count_cells("_qq"), result)
+    wider = _cell_counts(cells.groupBy(F.col("_bb").alias("_b"), F.col("_qq").alias("_q")).agg(F.sum("_w").alias("_w")),
+                         -(-ranges // joined), group_rows)
+    far = cells.select("_b", "_q", "_bb", "_qq").join(
+        wider.select(F.col("_b").alias("_bb"), F.col("_q").alias("_qq"), "_c"), ["_bb", "_qq"]).select("_b", "_q", "_c")
+    return near.unionByName(beside).unionByName(far).groupBy("_b", "_q").agg(F.sum("_c").alias("_c"))
 
 
 def _ranges(df: DataFrame, col: str, out: str, groups: int) -> tuple[DataFrame, list[int]]:
@@ -109,10 +132,6 @@ def dominance_counts(df: DataFrame, order_col: str, value_col: str, out: str,
     base = df.select(F.col(order_col).alias("_o"), val.alias("_v")).checkpoint()
     n = base.count()
     groups = max(1, -(-n // group_rows))
-    if groups * groups > group_rows:
-        # The cell table (up to groups^2 rows) would outgrow one group:
-        # balance both at about n^(2/3) rows.
-        groups = math.ceil(n ** (1 / 3))
     by_value, single = _ranges(base, "_v", "_q", groups)
     cut, _ = _ranges(by_value, "_o", "_b", groups)
     cut = cut.select("_o", "_v", F.col("_q").cast("int").alias("_q"), F.col("_b").cast("int").alias("_b"))
@@ -125,8 +144,8 @@ def dominance_counts(df: DataFrame, order_col: str, value_col: str, out: str,
     part_b = cut.groupBy("_b").applyInPandas(
         _count_in_group("_o", "_q", "_bc"), "_o long, _bc long")
     cells = cut.groupBy("_b", "_q").agg(F.count(F.lit(1)).alias("_w"))
-    part_c = cells.groupBy(F.lit(0).alias("_all")).applyInPandas(
-        lambda pdf: _count_cells(pdf), "_b int, _q int, _c long")
+    # Every cut value has a range of its own beside those between the cuts.
+    part_c = _cell_counts(cells, 2 * groups, group_rows)
 
     counted = (cut.join(part_a, "_o", "left").join(part_b, "_o").join(part_c, ["_b", "_q"])
                .select("_o", (F.coalesce(F.col("_a"), F.lit(0)) + F.col("_bc") + F.col("_c")).alias(out)))

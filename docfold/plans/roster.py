@@ -23,7 +23,7 @@ def initial_load_students(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The roster as keyed upsert records for the student collection, in
     parallel ranges of ``student_usi``: one scan, whose ranges also bring exact
     duplicates together."""
-    roster = read_table(spark, tables_dir, "student_roster", spread=False).repartitionByRange("student_usi").distinct()
+    roster = read_table(spark, tables_dir, "student_roster").repartitionByRange("student_usi").distinct()
     records = snapshot_to_records(
         roster, ROSTER_TOPIC, ["student_usi"],
         extra_fields={"projectname": F.lit(ROSTER_PROJECT), "resourcename": F.lit(ROSTER_RESOURCE)})

@@ -11,6 +11,8 @@ to a fresh data folder (never over files it reads), then writes manifest
 ``v=<N>``; the manifest's ``_SUCCESS`` marker publishes the version. Readers
 take the highest complete manifest. Untouched buckets keep pointing at older
 data folders, so a merge rewrites only touched collections and buckets.
+A collection that outgrows its buckets gets more of them and is rewritten whole,
+at most once each time its size doubles.
 Nothing is overwritten: a failed attempt leaves an unpublished folder and
 the next attempt takes a higher version number. One writer per store is
 assumed.
@@ -71,8 +73,7 @@ class CollectionStore:
         published = self._manifest_file(self.version())
         if published.get("buckets"):
             self.buckets = int(published["buckets"])
-        # Bucket count per collection, fixed when the collection first gets
-        # rows; collections not listed use ``buckets``.
+        # Bucket count per collection; collections not listed use ``buckets``.
         self._coll_buckets: dict[str, int] = {
             k: int(v) for k, v in published.get("collection_buckets", {}).items()}
 
@@ -168,19 +169,30 @@ class CollectionStore:
         """The bucket count of a collection."""
         return self._coll_buckets.get(name, self.buckets)
 
-    def _size_new_collections(self, reduced: DataFrame) -> None:
-        """Fix the bucket count of collections this batch creates from their
-        size in it: at least ``buckets``, and enough for bucket files near
-        ``TARGET_BUCKET_BYTES``, so a collection holding a large share of
-        all documents gets proportionally more buckets."""
+    def _size_collections(self, reduced: DataFrame, manifest: list[dict]) -> set[str]:
+        """Set the bucket counts of the collections in this batch and return the
+        ids of stored ones whose count changed.
+
+        A new collection gets at least ``buckets``, and enough for bucket files
+        near ``TARGET_BUCKET_BYTES``. A stored one gets more once its files, or
+        its rows in this batch, need twice the buckets it has."""
+        stored: dict[str, int] = {}
+        for entry in manifest:
+            stored[entry["index_name"]] = stored.get(entry["index_name"], 0) + entry.get("bytes", 0)
+        grown = set()
         sizes = (reduced.groupBy("index_name")
                  .agg(F.sum(F.coalesce(F.octet_length("document"), F.lit(0))
                             + F.octet_length("doc_key") + F.lit(64)).alias("bytes"))
                  .collect())
         for r in sizes:
-            if r["index_name"] not in self._coll_buckets:
-                need = -(-int(r["bytes"]) // TARGET_BUCKET_BYTES)
-                self._coll_buckets[r["index_name"]] = int(max(self.buckets, need))
+            name = r["index_name"]
+            need = -(-max(int(r["bytes"]), stored.get(name, 0)) // TARGET_BUCKET_BYTES)
+            if name not in stored:
+                self._coll_buckets[name] = max(self.buckets, need)
+            elif need >= 2 * self.collection_buckets(name):
+                self._coll_buckets[name] = need
+                grown.add(collection_id(name))
+        return grown
 
     def _bucketed(self, state: DataFrame) -> DataFrame:
         count = F.lit(self.buckets)
@@ -191,17 +203,19 @@ class CollectionStore:
         return state.withColumn("coll", collection_id_col(F.col("index_name"))).withColumn(
             "bucket", bucket)
 
-    def _write(self, state: DataFrame, data_dir: str) -> set[tuple[str, int]]:
+    def _write(self, state: DataFrame, data_dir: str) -> dict[tuple[str, int], int]:
+        """Write the rows and return the size of each bucket written."""
         path = f"{self.root}/data/{data_dir}"
         (state.repartition("coll", "bucket")
          .select(*STATE_COLUMNS, "coll", "bucket")
          .sortWithinPartitions("coll", "bucket")
          .write.partitionBy("coll", "bucket").parquet(path))
-        written = set()
-        for st in self._fs.globStatus(self._jpath(f"{path}/coll=*/bucket=*")) or []:
-            b = int(st.getPath().getName().split("=", 1)[1])
-            c = st.getPath().getParent().getName().split("=", 1)[1]
-            written.add((c, b))
+        written: dict[tuple[str, int], int] = {}
+        for st in self._fs.globStatus(self._jpath(f"{path}/coll=*/bucket=*/part-*")) or []:
+            folder = st.getPath().getParent()
+            b = int(folder.getName().split("=", 1)[1])
+            c = folder.getParent().getName().split("=", 1)[1]
+            written[(c, b)] = written.get((c, b), 0) + st.getLen()
         return written
 
     def _publish(self, version: int, manifest_rows: list[dict], positions: DataFrame | None):
@@ -213,16 +227,16 @@ class CollectionStore:
         self._write_file(f"{folder}/manifest.json", json.dumps(body).encode("utf-8"))
         self._write_file(f"{folder}/_SUCCESS", b"")
 
-    def _replace(self, new_rows: DataFrame, touched: dict, old_manifest: list,
+    def _replace(self, new_rows: DataFrame, touched: dict, kept: list[dict],
                  positions: DataFrame | None) -> int:
-        """Write ``new_rows`` for the touched buckets and publish a version in
-        which those buckets point at the new data and all others are kept."""
+        """Write ``new_rows``, the rows of the touched buckets, and publish a
+        version of them and the ``kept`` manifest entries."""
         version = self._next_version()
         data_dir = f"{version}-{uuid.uuid4().hex[:8]}"
-        written = self._write(new_rows, data_dir) if touched else set()
-        rows = [dict(r) for r in old_manifest if (r["coll"], r["bucket"]) not in touched]
-        rows += [{"coll": c, "index_name": touched[(c, b)], "bucket": b, "data_dir": data_dir}
-                 for c, b in written]
+        written = self._write(new_rows, data_dir) if touched else {}
+        names = {c: name for (c, _), name in touched.items()}
+        rows = kept + [{"coll": c, "index_name": names[c], "bucket": b, "data_dir": data_dir, "bytes": size}
+                       for (c, b), size in written.items()]
         self._publish(version, rows, positions)
         return version
 
@@ -233,10 +247,14 @@ class CollectionStore:
     def load(self, state: DataFrame) -> int:
         """Publish ``state`` (one row per key wins) as the whole content."""
         reduced = reduce_changes(state.select(*STATE_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+        published = dict(self._coll_buckets)
         try:
-            self._size_new_collections(reduced)
+            self._size_collections(reduced, [])
             rows = self._bucketed(reduced)
             return self._replace(rows, self._touched(rows), [], None)
+        except BaseException:
+            self._coll_buckets = published  # the stored files still follow these
+            raise
         finally:
             reduced.unpersist()
 
@@ -250,23 +268,29 @@ class CollectionStore:
         # The reduced batch (one row per key) is used twice: to find the
         # touched buckets and to merge. Keep it rather than recompute it.
         reduced = reduce_changes(changes.select(*STATE_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+        published = dict(self._coll_buckets)
         try:
-            self._size_new_collections(reduced)
-            return self._merge_reduced(self._bucketed(reduced), positions)
+            grown = self._size_collections(reduced, self.manifest())
+            return self._merge_reduced(self._bucketed(reduced), grown, positions)
+        except BaseException:
+            self._coll_buckets = published  # the stored files still follow these
+            raise
         finally:
             reduced.unpersist()
 
-    def _merge_reduced(self, batch: DataFrame, positions: DataFrame | None) -> int:
+    def _merge_reduced(self, batch: DataFrame, grown: set[str], positions: DataFrame | None) -> int:
         touched = self._touched(batch)
-        old_manifest = self.manifest()
+        hit, kept = [], []
+        for entry in self.manifest():
+            rewritten = entry["coll"] in grown or (entry["coll"], entry["bucket"]) in touched
+            (hit if rewritten else kept).append(entry)
         if positions is not None:
             positions = (self.positions().unionByName(positions.select("topic", "partition", "offset"))
                          .groupBy("topic", "partition").agg(F.max("offset").alias("offset")))
         elif self.version() > 0:
             positions = self.positions()
-        stored = self._bucketed(
-            self._read_entries([r for r in old_manifest if (r["coll"], r["bucket"]) in touched]))
-        return self._replace(self._merged(stored, batch), touched, old_manifest, positions)
+        stored = self._bucketed(self._read_entries(hit))
+        return self._replace(self._merged(stored, batch), touched, kept, positions)
 
     @staticmethod
     def _merged(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -288,22 +312,24 @@ class CollectionStore:
         state = self._bucketed(self._read_entries(old_manifest))
         touched = self._touched(state.filter(~keep))
         hit = [r for r in old_manifest if (r["coll"], r["bucket"]) in touched]
-        kept = self._bucketed(self._read_entries(hit)).filter(keep)
+        others = [r for r in old_manifest if (r["coll"], r["bucket"]) not in touched]
+        # A condition that is null removes nothing, in any bucket.
+        left = self._bucketed(self._read_entries(hit)).filter(F.coalesce(keep, F.lit(True)))
         positions = self.positions() if self.version() > 0 else None
-        return self._replace(kept, touched, old_manifest, positions)
+        return self._replace(left, touched, others, positions)
 
 
 def merge_collections(routed: DataFrame, path: str, positions: DataFrame | None = None,
-                      buckets: int | None = None) -> CollectionStore:
+                      buckets: int = 1) -> CollectionStore:
     """Merge routed changes (destination, key, offset, partition, value,
     is_delete, timestamp) into the collection store at ``path`` and publish
     a new version. Per key the highest offset wins and deletes stay as
     markers, so merging the same changes again changes nothing. A new store
-    gets ``buckets`` buckets per collection (by default one per core); an
-    existing one keeps its own count."""
+    gives each collection at least ``buckets`` buckets, and more as it grows;
+    an existing one keeps its own least count."""
     from docfold.operators.merge import changes_as_state
 
     spark = routed.sparkSession
-    store = CollectionStore(spark, path, buckets=buckets or spark.sparkContext.defaultParallelism)
+    store = CollectionStore(spark, path, buckets=buckets)
     store.merge(changes_as_state(routed), positions=positions)
     return store

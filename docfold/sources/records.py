@@ -50,9 +50,18 @@ def read_records(spark: SparkSession, path: str, format: str = "parquet",
     if streaming:
         path = streamable_path(spark, path)
         return spark.readStream.format(format).schema(RECORD_SCHEMA).options(**options).load(path)
-    df = spark.read.format(format).schema(RECORD_SCHEMA).options(**options).load(path)
-    cores = spark.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return spread_rows(spark.read.format(format).schema(RECORD_SCHEMA).options(**options).load(path))
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Deal rows over as many partitions as the setting
+    ``spark.docfold.inputPartitions`` names; as they were read if it is unset.
+
+    Meant for inputs of a few large row groups, whose rows one task each would
+    parse. It shuffles the whole input, so leave it unset for large tables.
+    """
+    partitions = df.sparkSession.conf.get("spark.docfold.inputPartitions", None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def streamable_path(spark: SparkSession, path: str) -> str:

@@ -4,32 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docfold.sources.records import RECORD_SCHEMA
+from docfold.sources.records import RECORD_SCHEMA, spread_rows
 
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read table ``name`` from ``tables_dir``; record logs get the fixed record schema.
-
-    With ``spread``, a table stored in fewer splits than the cluster has
-    cores (one small file with one row group, say) is dealt round-robin over
-    all cores, so per-row work such as JSON parsing runs in parallel. Large
-    tables already have many splits and are left alone.
-    """
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` from ``tables_dir``; record logs get the fixed record schema."""
     reader = spark.read
     if name == "change_log":
         reader = reader.schema(RECORD_SCHEMA)
-    df = reader.parquet(table_path(tables_dir, name))
-    return spread_rows(df) if spread else df
-
-
-def spread_rows(df: DataFrame) -> DataFrame:
-    """Deal rows round-robin over the cluster's cores when the input has
-    fewer partitions than cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return spread_rows(reader.parquet(table_path(tables_dir, name)))

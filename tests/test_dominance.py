@@ -1,6 +1,7 @@
 """The dominance count equals a brute-force count, on made-up numbers."""
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -37,7 +38,8 @@ def test_distributed_counts_match_brute_force(spark):
     assert got == want
 
 
-def test_value_held_by_a_third_of_rows(spark):
+@pytest.mark.parametrize("group_rows", [200, 100])  # one and three levels of cells
+def test_value_held_by_a_third_of_rows(spark, group_rows):
     rng = np.random.default_rng(11)
     n = 2400
     order = rng.permutation(n)
@@ -45,7 +47,7 @@ def test_value_held_by_a_third_of_rows(spark):
     value = rng.integers(0, 1000, n)
     value[rng.permutation(n)[: n // 3]] = 500
     df = spark.createDataFrame([(int(o), int(v)) for o, v in zip(order, value)], "o long, v long")
-    got = {r.o: r.c for r in dominance_counts(df, "o", "v", "c", group_rows=200).collect()}
+    got = {r.o: r.c for r in dominance_counts(df, "o", "v", "c", group_rows=group_rows).collect()}
     pairs = sorted(zip(order.tolist(), value.tolist()))
     want = dict(zip([o for o, _ in pairs], brute([v for _, v in pairs])))
     assert got == want

@@ -85,6 +85,40 @@ def test_large_collections_get_more_buckets(spark, sf001, tmp_path, monkeypatch)
     assert all(b < again.collection_buckets(n) for n, b in written)
 
 
+def test_a_growing_collection_gets_more_buckets(spark, tmp_path, monkeypatch):
+    import docfold.sinks.store as store_module
+
+    monkeypatch.setattr(store_module, "TARGET_BUCKET_BYTES", 20_000)
+    path = str(tmp_path / "store")
+
+    def batch(first, last):  # made-up documents of two collections, the second of one document
+        rows = spark.range(first, last).select(
+            F.lit("large").alias("index_name"), F.col("id").cast("string").alias("doc_key"), F.col("id").alias("version"),
+            F.sha2(F.col("id").cast("string"), 512).alias("document"))
+        small = rows.limit(1).withColumn("index_name", F.lit("small"))
+        both = rows.unionByName(small).withColumn("is_deleted", F.lit(False))
+        missing = [f for f in store_module.STATE_SCHEMA.fields if f.name not in both.columns]
+        return both.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing])
+
+    counts = []
+    for first, last in [(0, 50), (50, 400), (400, 600), (600, 1500)]:
+        store = CollectionStore(spark, path)
+        store.merge(batch(first, last))
+        counts.append(store.collection_buckets("large"))
+    assert counts[0] == 1 and counts == sorted(counts) and counts[-1] > counts[1] > 1
+    assert store.collection_buckets("small") == 1
+    got = CollectionStore(spark, path).read().filter("index_name = 'large'").select("doc_key", "document")
+    assert _rows(got) == _rows(batch(0, 1500).filter("index_name = 'large'").select("doc_key", "document"))
+    assert len({e["bucket"] for e in store.manifest() if e["index_name"] == "large"}) == counts[-1]
+    # A merge that fails leaves the counts that the stored files follow.
+    monkeypatch.setattr(store, "_write", lambda *_: 1 / 0)
+    try:
+        store.merge(batch(1500, 9000))
+    except ZeroDivisionError:
+        pass
+    assert store.collection_buckets("large") == counts[-1]
+
+
 def test_move_deletes_leave_each_key_in_one_destination(spark, sf001):
     from docfold.plans.index import move_cleanup_deletes
 
