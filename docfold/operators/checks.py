@@ -68,9 +68,15 @@ def add_once(df: DataFrame, **cols: Column) -> DataFrame:
 
 def with_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the parsed payload (hidden variant column ``_payload``) and its
-    JSON type (``payload_type``), parsing each value once."""
+    JSON type (``payload_type``), parsing each value once.
+
+    An object that repeats a field is valid JSON and its last value counts.
+    Spark rejects it unless the session allows repeated fields, so that is set
+    on the session of ``df``.
+    """
     if PAYLOAD in df.columns:
         return df
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(value_col)
     parsed = df.select("*", F.explode(F.array(parse_json(text))).alias(PAYLOAD))
     first = first_char(text)

@@ -48,6 +48,8 @@ ROUTING_CASES = [
     ("null x", "MALFORMED_JSON"),
     ('{"projectname":"a","resourcename":"b"} trailing', "MALFORMED_JSON"),
     (' \n{"projectname":"a","resourcename":"b"}\t ', "a$b"),
+    ('{"projectname":"a","resourcename":"b","projectname":"c"}', "c$b"),
+    ('{"projectname":"a","resourcename":"b","document":{"x":1,"x":2}}', "a$b"),
 ]
 
 DELETE_CASES = [
@@ -65,6 +67,7 @@ DELETE_CASES = [
     ('{"__deleted":true}', "NOT_STRING:__deleted"),
     ('{"__deleted":false}', "NOT_STRING:__deleted"),
     ('{"__deleted":1}', "NOT_STRING:__deleted"),
+    ('{"__deleted":"false","__deleted":"true"}', "TOMBSTONE"),
     ('"true"', "NOT_OBJECT"),
 ]
 
