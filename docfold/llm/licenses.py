@@ -4,8 +4,8 @@ Documents and licence templates are compared by the hashes of all pairs of
 successive words. A pair that occurs at word ``p`` of a document and word ``t``
 of a template votes for the diagonal ``p - t``: where the template would start.
 Votes of neighbouring diagonals join, so that a few changed words do no harm,
-and a span counts if enough of its template's pairs are there. Everything is
-one scan with DataFrame functions: no row passes through Python.
+and a span counts if enough of its template's pairs are there, in their order.
+Everything is one scan with DataFrame functions: no row passes through Python.
 """
 
 from __future__ import annotations
@@ -49,6 +49,50 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def notice_spans(diagonals: Column, drift: int, share: float) -> Column:
+    """The spans of a document that hold at least ``share`` of a notice's pairs.
+
+    Each pair of the notice counts once, and only in a row of pairs that stand
+    in the notice's order, each at most ``drift`` diagonals from the one before.
+    So a span is about as long as its notice, and a pair that a text repeats
+    doesn't add up. Of rows that overlap, the longest counts.
+    """
+    pair = "struct<template:string,at:int,place:int,label:string,pairs:int,votes:int,start:int,first:int>"
+    pairs = F.flatten(F.transform(diagonals, lambda d: F.transform(
+        F.filter(F.sequence(F.lit(0), d["pairs"] - 1), lambda place: F.getbit(d["places"], place) == 1),
+        lambda place: F.struct(d["template"].alias("template"), (d["start"] + place).alias("at"), place.alias("place"),
+                               d["label"].alias("label"), d["pairs"].alias("pairs")))))
+
+    def longest_row(near: Column, p: Column) -> Column:
+        """``p`` at the end of the longest row that it continues."""
+        before = F.filter(near, lambda q: (q["at"] < p["at"]) & (q["place"] < p["place"])
+                          & (F.abs(p["at"] - p["place"] - q["at"] + q["place"]) <= drift))
+        alone = F.struct(F.lit(0).alias("votes"), p["at"].alias("first"), (p["at"] - p["place"]).alias("start"))
+        best = F.array_max(F.concat(F.array(alone), F.transform(before, lambda q: F.struct(q["votes"], q["first"], q["start"]))))
+        return F.transform(F.array(best), lambda b: F.struct(
+            p["template"].alias("template"), p["at"].alias("at"), p["place"].alias("place"), p["label"].alias("label"), p["pairs"].alias("pairs"),
+            (b["votes"] + 1).alias("votes"), b["start"].alias("start"), b["first"].alias("first")))
+
+    def add_pair(s: Column, p: Column) -> Column:
+        # No pair further back can be continued.
+        near = F.filter(s["near"], lambda q: (q["template"] == p["template"]) & (q["at"] >= p["at"] - p["pairs"] - drift))
+        return F.transform(longest_row(near, p), lambda new: add_row(s, near, new))[0]
+
+    def add_row(s: Column, near: Column, new: Column) -> Column:
+        counts = new["votes"] >= share * new["pairs"]
+        same = (s["open"]["template"] == new["template"]) & (new["first"] <= s["open"]["at"])
+        return F.struct(
+            F.concat(near, F.array(new)).alias("near"),
+            F.when(counts & ~same, F.concat(s["done"], F.array(s["open"]))).otherwise(s["done"]).alias("done"),
+            F.when(counts & (~same | (new["votes"] > s["open"]["votes"])), new).otherwise(s["open"]).alias("open"))
+
+    none = F.array().cast(f"array<{pair}>")
+    nothing = F.from_json(F.lit('{"template":"","at":-1,"pairs":0}'), pair)
+    spans = F.aggregate(F.array_sort(pairs), F.struct(none.alias("near"), none.alias("done"), nothing.alias("open")), add_pair,
+                        lambda s: F.concat(s["done"], F.array(s["open"])))
+    return F.filter(spans, lambda g: g["pairs"] > 0)
+
+
 def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", drift: int = 3,
                   share: float = 0.6) -> DataFrame:
     """For every row: ``doc_id``, ``n_words``, ``n_base`` (places of phrases),
@@ -57,7 +101,7 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     found); also ``spans`` with the label, first word and share of each find.
 
     Diagonals up to ``drift`` apart join, and a notice counts from ``share`` of
-    its pairs. Null and wordless texts have no words and null places, empty
+    its pairs, each counted once and in order. Null and wordless texts have no words and null places, empty
     labels and score 0. Repeated rows stay repeated.
     """
     words = F.array_remove(F.split(ascii_lower(F.coalesce(F.col(text_column), F.lit(""))), NOT_WORD), "")
@@ -69,27 +113,15 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     pairs = pairs.select("doc_id", "row", "n_words", "at", F.col("pair.a").alias("doc_a"), F.col("pair.b").alias("doc_b"))
     templates = F.broadcast(template_pairs(docs.sparkSession))  # the constants above
     hits = pairs.join(templates, (F.xxhash64("doc_a", "doc_b") == F.col("hash")) & (F.col("doc_a") == F.col("a")) & (F.col("doc_b") == F.col("b")), "left")
+    # A place votes once for a diagonal at most, so the sum of their bits is the set of places.
     diagonals = (hits.withColumn("start", F.col("at") - F.col("place"))
-                 .groupBy("doc_id", "row", "n_words", "template", "label", "phrase", "pairs", "start").agg(F.count("place").alias("votes")))
+                 .groupBy("doc_id", "row", "n_words", "template", "label", "phrase", "pairs", "start")
+                 .agg(F.count("place").alias("votes"), F.sum(F.expr("shiftleft(1L, place)")).alias("places")))
     of_document = diagonals.groupBy("doc_id", "row", "n_words").agg(
         F.collect_list(F.when(F.col("phrase") & (F.col("votes") == F.col("pairs")), F.struct("start", "label"))).alias("base"),
-        F.collect_list(F.when(~F.col("phrase"), F.struct("template", "start", "votes", "label", "pairs"))).alias("notices"))
-    # Sorted by template and start, a diagonal joins the group before it if that is near.
-    group = F.struct(F.lit("").alias("template"), F.lit(0).alias("start"), F.lit(0).alias("last"), F.lit(0).cast("long").alias("votes"),
-                     F.lit("").alias("label"), F.lit(0).alias("pairs"))
-    as_group = lambda d, start, votes: F.struct(d["template"].alias("template"), start.alias("start"), d["start"].alias("last"), votes.alias("votes"),
-                                                d["label"].alias("label"), d["pairs"].alias("pairs"))
-    state = F.struct(F.array().cast("array<struct<template:string,start:int,last:int,votes:bigint,label:string,pairs:int>>").alias("done"), group.alias("open"))
-
-    def join_diagonal(s, d):
-        near = (s["open"]["template"] == d["template"]) & (d["start"] - s["open"]["last"] <= drift)
-        return F.struct(F.when(near, s["done"]).otherwise(F.concat(s["done"], F.array(s["open"]))).alias("done"),
-                        F.when(near, as_group(d, s["open"]["start"], s["open"]["votes"] + d["votes"]))
-                        .otherwise(as_group(d, d["start"], d["votes"])).alias("open"))
-
-    merged = F.aggregate(F.array_sort("notices"), state, join_diagonal, lambda s: F.concat(s["done"], F.array(s["open"])))
-    found = F.transform(F.filter(merged, lambda g: (g["pairs"] > 0) & (g["votes"] >= share * g["pairs"])), lambda g: F.struct(
-        F.greatest(g["start"], F.lit(0)).alias("first_word"), g["label"].alias("label"), F.least(F.lit(1.0), g["votes"] / g["pairs"]).alias("share")))
+        F.collect_list(F.when(~F.col("phrase"), F.struct("template", "start", "places", "label", "pairs"))).alias("notices"))
+    found = F.transform(notice_spans(F.col("notices"), drift, share), lambda g: F.struct(
+        F.greatest(g["start"], F.lit(0)).alias("first_word"), g["label"].alias("label"), (g["votes"] / g["pairs"]).alias("share")))
     base = F.transform("base", lambda b: F.struct(b["start"].alias("first_word"), b["label"].alias("label"), F.lit(1.0).alias("share")))
     spans = of_document.select("doc_id", "n_words", "base", F.array_sort(F.concat(base, found)).alias("spans"))
     names = lambda column: F.array_join(F.array_sort(F.array_distinct(F.col(column)["label"])), ",")

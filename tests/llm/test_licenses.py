@@ -36,6 +36,41 @@ def test_changed_notices(spark):
     assert (found[3].labels, found[3].score) == ("mit", 1.0)
 
 
+def plain_spans(text, drift=3, share=0.6):
+    """Labels of the notices of which enough pairs stand in order, from all pairs of pairs."""
+    words, labels = re.findall(WORD, text), set()
+    for notice, label in NOTICES.items():
+        wanted = list(zip(notice.split(), notice.split()[1:]))
+        hits = [(at, place) for at, pair in enumerate(zip(words, words[1:])) for place, other in enumerate(wanted) if pair == other]
+        best = {}
+        for at, place in hits:
+            best[at, place] = 1 + max((n for (a, p), n in best.items() if a < at and p < place and abs(at - place - a + p) <= drift), default=0)
+        if max(best.values(), default=0) >= share * len(wanted):
+            labels.add(label)
+    return ",".join(sorted(labels))
+
+
+def test_repeated_pairs_are_no_notice(spark):
+    ways = "north south east west left right top bottom".split()
+    notice = next(n for n, label in NOTICES.items() if label == "mpl")
+    texts = [", ".join(f"to the {way}" for way in ways), "and or " * 8, " ".join(reversed(notice.split())), f"to the {notice} to the {notice}"]
+    found = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [found[i].labels for i in range(4)] == ["", "", "", "mpl"]
+    assert [(s.first_word, s.share) for s in found[3].spans] == [(2, 1.0), (18, 1.0)]
+
+
+def test_notices_equal_brute_force(spark):
+    rng, texts = random.Random(9), []
+    for _ in range(150):
+        words = " ".join(rng.choices(list(NOTICES), k=2)).split()
+        for _ in range(rng.randint(0, 9)):
+            at = rng.randrange(len(words))
+            words[at:at + rng.randint(0, 2)] = rng.choices(["new", "to", "the", "and", "or"], k=rng.randint(0, 4))
+        texts.append(" ".join(words))
+    found = {r.doc_id: r.labels for r in scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found == {i: plain_spans(text) for i, text in enumerate(texts)} and "" in found.values()
+
+
 def test_runs_without_python(spark, sf001):
     plan = document_licenses(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan and "BroadcastHashJoin" in plan
