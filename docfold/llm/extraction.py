@@ -6,7 +6,8 @@ words and its length. A bidirectional LSTM reads the whole sequence and decides
 for each block whether it belongs to the article.
 
 The network learns from layouts generated here: article and page furniture in
-random order and nesting, under the names that pages commonly use for them.
+random order and nesting, with the words that each commonly has. Most boxes carry
+the names that pages use for them; the others only their words tell apart.
 """
 
 from __future__ import annotations
@@ -35,10 +36,40 @@ VOID = frozenset("area base col embed hr img input link meta source track wbr".s
 INLINE = frozenset("a abbr b bdi bdo big br cite code data dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 ONE_AT_A_TIME = frozenset("p li dt dd tr td th option".split())
 
-PATH_SIZE, WORD_SIZE, HIDDEN = 64, 8, 16
+#: Words that running text and each kind of page furniture use, in English, German, French and Spanish.
+WORDS = {kind: words.split() for kind, words in {
+    "prose": "the of and to in a is that it was for on with as his her they at be this had from by not but were which have an one all would there their been has when who "
+             "der die das und in den von zu mit sich des auf für ist im dem nicht ein eine als auch es an werden aus er hat dass sie nach wird bei einer um war "
+             "le la les de des et en un une du que est pour qui dans par sur au pas plus ne se ce il elle avec sont été mais aux "
+             "el los las que y del se por con no su para es al lo como más o pero sus fue este ha si porque esta son entre cuando muy sin sobre",
+    "menu": "home about contact us news products services blog shop store search menu login help faq support careers jobs sitemap archive categories tags next previous top more "
+            "events gallery pricing downloads forum team press startseite über kontakt impressum datenschutz suche hilfe produkte aktuelles karriere accueil contactez recherche "
+            "produits actualités aide boutique inicio contacto productos noticias ayuda tienda buscar copyright rights reserved terms imprint powered legal mentions légales aviso "
+            "share facebook twitter instagram linkedin youtube related popular recommended articles posts read",
+    "consent": "we use cookies cookie consent accept all reject decline settings preferences privacy policy partners data improve experience website site agree manage "
+               "personalised analytics continue browsing browser visit necessary wir verwenden akzeptieren ablehnen einstellungen zustimmen zustimmung datenschutzerklärung nous utilisons accepter refuser "
+               "paramètres confidentialité utilizamos aceptar rechazar configuración privacidad",
+    "advert": "advertisement sponsored ad ads buy now sale offer discount free shipping save deal deals limited time today order only price click here off best cheap trial "
+              "anzeige werbung kaufen angebot rabatt gratis versand sparen publicité achetez offre promotion livraison gratuite publicidad compra oferta descuento envío",
+    "form": "name email mail address password subscribe newsletter submit send message your required enter phone sign up register account log in inbox updates latest "
+            "anmelden abonnieren passwort senden adresse absenden registrieren abonnez inscription envoyer connexion suscríbete correo contraseña enviar registrarse",
+    "comment": "reply replies posted says said wrote comment comments ago minutes hours days likes like report thanks great post agree totally lol user guest anonymous share vote "
+               "antworten kommentar kommentare schrieb stunden danke répondre commentaire commentaires merci heures responder comentario comentarios gracias horas",
+}.items()}
+
+
+def kinds_of_words() -> np.ndarray:
+    """A vector for each word bucket: which kinds of text use the word."""
+    vectors = np.zeros((BUCKETS, len(WORDS)), np.float32)
+    for kind, words in enumerate(WORDS.values()):
+        vectors[word_buckets(*flat_utf8(pa.array(words, pa.large_string())))[0], kind] = 1
+    return vectors
+
+
+PATH_SIZE, WORD_SIZE, HIDDEN = 64, len(WORDS), 16
 INPUTS = PATH_SIZE + WORD_SIZE + 2
 PATH_VECTORS = np.random.default_rng(21).normal(0, 0.35, (4096, PATH_SIZE)).astype(np.float32)
-WORD_VECTORS = np.random.default_rng(22).normal(0, 1, (BUCKETS, WORD_SIZE)).astype(np.float32)
+WORD_VECTORS = kinds_of_words() * 2
 
 #: Names of elements, classes and ids that hold an article, and that hold something else.
 ARTICLE = "article main content post entry story page-content article-body post-content entry-content".split()
@@ -102,7 +133,7 @@ def block_inputs(blocks: list[tuple[str, frozenset]]) -> np.ndarray:
     known: dict[frozenset, int] = {}
     paths = [known.setdefault(names, len(known)) for _, names in blocks]
     by_path = np.array([PATH_VECTORS[[zlib.crc32(n.encode()) % 4096 for n in names]].sum(0) if names else np.zeros(PATH_SIZE) for names in known], np.float32)
-    flat, bounds = flat_utf8(pa.array([text for text, _ in blocks], pa.large_string()))
+    flat, bounds = flat_utf8(pa.array([text.lower() for text, _ in blocks], pa.large_string()))
     buckets, rows = word_buckets(flat, bounds)
     inputs = np.zeros((len(blocks), INPUTS), np.float32)
     if len(blocks):
@@ -169,47 +200,67 @@ def block_scores(params: list[np.ndarray], x: np.ndarray, back: np.ndarray) -> t
 def made_up_page(rng: random.Random) -> tuple[str, list[bool]]:
     """A layout for training: html, and whether each leaf block is of the article."""
     page, labels = [], []
-    say = lambda most: " ".join("".join(rng.choices("aeioubcdfghlmnrst", k=rng.randint(1, 9))) for _ in range(rng.randint(1, most)))
+    made_up = lambda: "".join(rng.choices("aeioubcdfghlmnrst", k=rng.randint(1, 9)))
 
-    def leaf(tag: str, article: bool, most: int) -> None:
-        text = say(most)
+    def say(most: int, kind: str = "prose", least: int = 1) -> str:
+        """Words of a kind of text among others: half of them in prose, most in furniture."""
+        own = 0.45 if kind == "prose" else rng.uniform(0.3, 0.6) if kind == "comment" else rng.uniform(0.6, 1)
+        other = lambda: rng.choice(WORDS["prose"]) if rng.random() < 0.45 else rng.choice(WORDS[rng.choice(list(WORDS))]) if rng.random() < 0.08 else made_up()
+        return " ".join(rng.choice(WORDS[kind]) if rng.random() < own else other() for _ in range(rng.randint(least, max(least, most))))
+
+    def leaf(tag: str, article: bool, text: str) -> None:
         page.append(f"<{tag}>" + (f"<a href='/x'>{text}</a>" if rng.random() < (0.05 if article else 0.5) else f"<b>{text}" if rng.random() < 0.1 else text) + f"</{tag}>")
         labels.append(article)
 
     def box(names: list[str], fill) -> None:
-        name = rng.choice(names)
+        """A box under one of the names, or without a telling name if there are none."""
+        name = rng.choice(names) if names else ""
         tag = name if name in ELEMENTS and rng.random() < 0.7 else rng.choice(["div", "div", "section", "ul" if names is OTHER else "div"])
-        page.append(f"<{tag}" + ("" if tag == name else f" {rng.choice(['class', 'class', 'id'])}='{name}{rng.choice(['', ' c' + say(1)])}'") + ">")
+        extra = rng.choice(["", made_up()])
+        page.append(f"<{tag}" + ("" if tag == name or not name + extra else f" {rng.choice(['class', 'class', 'id'])}='{name} {extra}'") + ">")
         fill()
         page.append(f"</{tag}>")
 
     def furniture() -> None:
-        if rng.random() < 0.3:  # text right inside the box
-            page.append(say(30))
-            labels.append(False)
-        else:
-            tag = rng.choice(["li", "p", "p", "div", "h1", "h2", "h3", "td"])
-            for _ in range(rng.randint(1, 7)):
-                leaf(tag, False, rng.choice([2, 30]))
+        named = rng.random() < 0.6
+        kind = rng.choice([k for k in WORDS if named or k != "prose"])  # a name tells enough, whatever the words
+
+        def fill() -> None:
+            least = 1 if named else 3 if kind != "comment" else 6
+            if rng.random() < 0.3:  # text right inside the box
+                page.append(say(30, kind, least))
+                labels.append(False)
+            else:
+                tag = rng.choice(["li", "p", "p", "div", "h1", "h2", "h3", "td"])
+                for _ in range(rng.randint(1, 7)):
+                    leaf(tag, False, say(rng.choice([2, 30]), kind, 1 if kind == "menu" else least))
+
+        box(OTHER if named else [], fill)
+
+    def paragraphs(most: int) -> None:
+        for _ in range(rng.randint(1, most)):
+            leaf(rng.choice(["p", "p", "p", "p", "h2", "li", "blockquote", "pre", "td"]), True, say(rng.choice([2, 60, 60])))
+            if rng.random() < 0.12:
+                furniture()
+            elif rng.random() < 0.04:
+                box([], lambda: paragraphs(2))
 
     def article() -> None:
         if rng.random() < 0.8:
-            leaf(rng.choice(["h1", "h2"]), True, 12)
-        for _ in range(rng.randint(1, 12)):
-            leaf(rng.choice(["p", "p", "p", "p", "h2", "li", "blockquote", "pre", "td"]), True, rng.choice([2, 60, 60]))
-            if rng.random() < 0.12:
-                box(OTHER, furniture)
+            leaf(rng.choice(["h1", "h2"]), True, say(12))
+        paragraphs(12)
 
     page.append(f"<html><head><title>{say(10)}</title></head><body>")
     labels.append(False)
     wrapped = rng.random() < 0.4
-    page.append(f"<div class='{say(1)}'>" if wrapped else "")
+    page.append(f"<div class='{made_up()}'>" if wrapped else "")
     for _ in range(rng.randint(0, 4)):
-        box(OTHER, furniture)
+        furniture()
     if rng.random() < 0.95:
-        box(ARTICLE, article if rng.random() < 0.7 else lambda: box(ARTICLE, article))
+        names = ARTICLE if rng.random() < 0.7 else []
+        box(names, article if rng.random() < 0.7 else lambda: box(names, article))
     for _ in range(rng.randint(0, 4)):
-        box(OTHER, furniture)
+        furniture()
     page.append("</div>" if wrapped else "")
     return "".join(page) + "</body></html>", labels
 

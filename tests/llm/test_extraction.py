@@ -32,6 +32,29 @@ def test_made_up_pages_and_labeller():
     assert wrong < 0.05 * count
 
 
+# The pages below are made up for the test.
+STORY = ["The old bridge over the river was closed in the spring, when the council found cracks in two of its pillars.",
+         "Engineers spent most of the summer under the arches, and their report fills more than three hundred pages.",
+         "It will be a year at least before the first cars can cross the water again, the mayor told the people of the town."]
+COOKIES = "We use cookies to improve your experience on this website. Accept all cookies or manage your preferences."
+GERMAN = ["Die alte Brücke über den Fluss wurde im Frühjahr gesperrt, als man Risse in zwei Pfeilern fand.",
+          "Den größten Teil des Sommers verbrachten die Ingenieure unter den Bögen, und ihr Bericht hat dreihundert Seiten."]
+
+
+@pytest.mark.parametrize("before, story, inside, after", [
+    ("", STORY, f"<div>{COOKIES}</div>", ""),
+    ("<div><ul><li>Home</li><li>Products</li><li>About us</li><li>Contact</li></ul></div>", STORY, "", "<div>Copyright, all rights reserved. Terms, privacy, imprint</div>"),
+    ("", STORY, "<div>Buy now and save: free shipping on all orders today only!</div>", "<div><p>Subscribe to our newsletter</p><p>Enter your email address</p></div>"),
+    (f"<div>{COOKIES}</div>", STORY, "", "<div><p>Guest wrote 3 hours ago: great post, thanks! Reply</p><p>Anonymous says: totally agree. 2 likes, reply, report</p></div>"),
+    ("", GERMAN, "<div>Wir verwenden Cookies. Akzeptieren, ablehnen oder Einstellungen</div>", ""),
+])
+@pytest.mark.parametrize("box", ["<div class='text'>", "<div>"])
+def test_pages_without_telling_names(before, story, inside, after, box):
+    first, *rest = (f"<p>{text}</p>" for text in story)
+    page = f"<html><body>{before}{box}{first}{inside}{''.join(rest)}</div>{after}</body></html>"
+    assert article_texts([page], trained_labeller()) == ["\n".join(story)]
+
+
 def test_whole_table(spark, sf001):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
     rows = page_articles(spark, sf001).collect()
