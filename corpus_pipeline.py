@@ -24,14 +24,20 @@ from docfold.sources.tables import table_path
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier scores below 0.7."""
+    """Drop documents that the quality classifier scores below 0.7; none if the
+    labels don't show it both good and bad texts."""
     model = learn_quality(docs.where(~held_out("doc_id", 4, 2)), spark.read.parquet(table_path(tables_dir, "labels")))
+    if not model.tells_apart:
+        return docs
     return docs.where(quality_column(spark, F.col("text"), model) >= 0.7)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language."""
+    """Drop documents without a recognisable language; none if no document
+    names its language, since then none can be learned."""
     model = learn_languages(docs.where(~held_out("doc_id", 3, 1)))
+    if not len(model.languages):
+        return docs
     return docs.where(language_column(spark, F.col("text"), model)["lang_pred"] != "und")
 
 

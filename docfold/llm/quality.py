@@ -70,6 +70,11 @@ class QualityModel:
     layers: list[np.ndarray]  # weights and offsets of the first, then of the second layer
     temperature: float = 1.0
 
+    @property
+    def tells_apart(self) -> bool:
+        """False if there was nothing to learn and every text scores alike."""
+        return bool(self.layers[0].any())
+
     def pooled(self, texts: pa.Array) -> np.ndarray:
         """What the network reads of each text; zeros for a text without words."""
         flat, bounds = flat_utf8(texts)

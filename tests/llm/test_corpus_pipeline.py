@@ -1,5 +1,7 @@
 """The stages in a row: columns, kept documents and odd rows."""
 
+import pytest
+
 import corpus_pipeline
 from docfold.llm.simhash import near_duplicates, one_of_each_group
 
@@ -18,6 +20,14 @@ def test_stages(spark, sf001):
     assert ids.where("not round_trip or n_tokens = 0").count() == 0
 
 
+@pytest.mark.parametrize("labels", [[], [(1, 0), (3, 0)]])
+def test_nothing_to_learn_from_keeps_all(spark, tmp_path, labels):
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([(i, f"plain text number {i}", None) for i in range(8)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.good_documents(spark, docs, str(tmp_path)).count() == 8
+    assert corpus_pipeline.known_languages(spark, docs, str(tmp_path)).count() == 8
+
+
 def test_one_of_each_group(spark):
     text = " ".join(f"word{i}" for i in range(90))
     rows = [(3, text, 0), (2, text, 1), (2, text, 2), (None, text, 3), (7, text[::-1], 4), (None, "alone here", 5), (None, "alone here", 6)]
