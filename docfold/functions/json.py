@@ -8,6 +8,8 @@ JSON type.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,30 +25,28 @@ JAVA_BLANK_PATTERN = r"\A\p{javaWhitespace}*\z"
 STRING, NUMBER, BOOLEAN, NULL, OBJECT, ARRAY = (
     "string", "number", "boolean", "null", "object", "array")
 
+# Follows a text that is parsed, to show where it ends; drawn anew in each process.
+END_MARK = uuid.uuid4().hex
+
 
-def parse_json(text: Column, first: Column | None = None, last: Column | None = None) -> Column:
-    """Parse JSON text to a variant; null when the text is not one JSON value.
+def parse_marked(text: Column) -> Column:
+    """The text parsed as the first of two array elements, for ``whole_value``.
 
     Spark's variant parser stops after the first value and ignores what
-    follows. Trailing text is found by parsing the payload inside an array and
-    inside an object: no text but a single value is valid in both. Texts whose
-    last non-blank character cannot close the value are rejected before that.
-    ``first`` and ``last`` may pass the first and last non-blank characters
-    when they are already computed.
+    follows. The second element is a mark that no text can foresee, so it comes
+    second only if the text is exactly one value.
     """
-    if first is None:
-        first = first_char(text)
-    if last is None:
-        last = last_char(text)
-    closes = (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', last == '"')
-        .otherwise(F.lit(True))
-    )
-    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.when(closes & in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(text))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+
+
+def whole_value(marked: Column) -> Column:
+    """The value that ``parse_marked`` found; null when the text is not one JSON value."""
+    return F.when(F.try_variant_get(marked, "$[1]", "string") == END_MARK, F.try_variant_get(marked, "$[0]", "variant"))
+
+
+def parse_json(text: Column) -> Column:
+    """Parse JSON text to a variant; null when the text is not one JSON value."""
+    return whole_value(parse_marked(text))
 
 
 def _is_json_space(c: Column) -> Column:
@@ -61,14 +61,6 @@ def first_char(text: Column) -> Column:
         .otherwise(head)
 
 
-def last_char(text: Column) -> Column:
-    """Last character that is not JSON white space; trims only when the text
-    ends with white space."""
-    tail = F.right(text, F.lit(1))
-    return F.when(_is_json_space(tail), F.right(F.rtrim(text, F.lit(JSON_WHITESPACE)), F.lit(1))) \
-        .otherwise(tail)
-
-
 def root_type(text: Column, parsed: Column) -> Column:
     """JSON type of a whole payload, read from its first non-blank character.
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from docfold.functions.json import (
     ARRAY, BOOLEAN, NULL, NUMBER, OBJECT, STRING, field, first_char, is_java_blank, json_path,
-    kind_of_schema, parse_json,
+    kind_of_schema, parse_marked, whole_value,
 )
 from docfold.functions.names import destination_name
 
@@ -78,7 +78,9 @@ def with_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
         return df
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(value_col)
-    parsed = df.select("*", F.explode(F.array(parse_json(text))).alias(PAYLOAD))
+    # Two steps, since a generator computes a repeated expression each time.
+    parsed = df.select("*", F.explode(F.array(parse_marked(text))).alias(PAYLOAD))
+    parsed = parsed.withColumn(PAYLOAD, F.explode(F.array(whole_value(F.col(PAYLOAD)))))
     first = first_char(text)
     kind = (
         F.when(text.isNull(), F.lit(None))

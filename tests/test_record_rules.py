@@ -46,6 +46,9 @@ ROUTING_CASES = [
     ('{"projectname":"a","resourcename":"b"} junk }', "MALFORMED_JSON"),
     ('{"projectname":"a","resourcename":"b"},{"id":1}', "MALFORMED_JSON"),
     ("null x", "MALFORMED_JSON"),
+    ('[{"id":1}],[{"id":2}]', "MALFORMED_JSON"),
+    ('{"projectname":"a","resourcename":"b"}]', "MALFORMED_JSON"),
+    ("", "MALFORMED_JSON"),
     ('{"projectname":"a","resourcename":"b"} trailing', "MALFORMED_JSON"),
     (' \n{"projectname":"a","resourcename":"b"}\t ', "a$b"),
     ('{"projectname":"a","resourcename":"b","projectname":"c"}', "c$b"),
