@@ -34,7 +34,8 @@ def item_windows(items: Iterator, window: int) -> dict[str, set[int]]:
     """Each window of ``window`` words (an item's whole text if shorter) and its items."""
     found: dict[str, set[int]] = {}
     for item_id, text in items:
-        words = normalised((text or "").encode()).split()
+        # At single spaces: str.split() would also cut at bytes A0 and 85 inside letters.
+        words = [w for w in normalised((text or "").encode()).split(" ") if w]
         for first in range(max(1, len(words) - window + 1) if words else 0):
             found.setdefault(f" {' '.join(words[first:first + window])} ", set()).add(item_id)
     return found

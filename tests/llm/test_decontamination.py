@@ -26,10 +26,10 @@ def plain(text, items, k):
 
 def test_equals_brute_force(spark):
     rng = random.Random(3)
-    vocabulary = ["a", "b", "Cé", "d1", "ß"]
+    vocabulary = ["a", "b", "Cé", "d1", "ß", "à", "х", "م", "堅慠"]  # bytes A0 and 85 inside letters, too
     say = lambda n: rng.choice([" ", ", ", "\n"]).join(rng.choice(vocabulary) for _ in range(n))
     items = [(i, say(rng.randint(1, 9))) for i in range(12)] + [(20, "..."), (21, None), (None, "a b"), (0, "a")]
-    docs = [(i, say(rng.randint(0, 60)), "kept") for i in range(60)] + [(98, None, None), (99, "", "")]
+    docs = [(i, say(rng.randint(0, 60)), "kept") for i in range(90)] + [(98, None, None), (99, "", "")]
     for size in (4_000_000, 30):  # one automaton, and several
         found = find_test_items(spark.createDataFrame(docs, "doc_id long, text string, matches string"),
                                 spark.createDataFrame(items, "item_id long, text string"), window=5, block_chars=size)
