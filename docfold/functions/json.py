@@ -130,6 +130,29 @@ def integer_field(parsed: Column, *names: str) -> Column:
                   F.try_variant_get(v, "$", "bigint"))
 
 
+# A JSON text's strings, its other values, and its signs.
+JSON_TOKEN = r'"(?:[^"\\]|\\.)*+"|[^",:\[\]{}]++|[,:\[\]{}]'
+# How Spark writes a number that was spelled with an exponent or with over 38 digits.
+AS_DOUBLE = r"^-?\d+(\.\d+E-?\d+|\.0)$"
+
+
+def same_json(a: Column, b: Column) -> Column:
+    """Whether two JSON texts that Spark wrote from variants have the same value.
+
+    Such texts have sorted fields, no white space and plain numbers, and so
+    differ only if their values do; except for numbers once spelled with an
+    exponent, which are compared as numbers here.
+    """
+    def same_token(x: Column, y: Column) -> Column:
+        as_numbers = (x.rlike(AS_DOUBLE) | y.rlike(AS_DOUBLE)) & (x.try_cast("double") == y.try_cast("double"))
+        return (x == y) | F.coalesce(as_numbers, F.lit(False))
+
+    tokens_a, tokens_b = (F.regexp_extract_all(c, F.lit(JSON_TOKEN), F.lit(0)) for c in (a, b))
+    by_token = (F.size(tokens_a) == F.size(tokens_b)) & F.forall(F.zip_with(tokens_a, tokens_b, same_token), lambda same: same)
+    has_double = F.concat(a, F.lit(" "), b).rlike(r"\dE|\.0(?!\d)")
+    return F.when(a == b, True).when(has_double, by_token).otherwise(F.when(a.isNotNull() & b.isNotNull(), False))
+
+
 def is_java_blank(text: Column) -> Column:
     """True when the text is empty or only Java white space."""
     return text.rlike(JAVA_BLANK_PATTERN)
