@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Longest text taken into a training sample; scoring has no such limit.
+#: Characters of one text that enter a training sample; scoring has no such limit.
 MAX_CHARS = 40_000
 
 
@@ -25,7 +25,11 @@ def chosen_rows(labelled: DataFrame, label: str, rows: int, id_column: str = "do
     return labelled.where(F.pmod(F.xxhash64(id_column), F.lit(1 << 20)) < share * (1 << 20))
 
 
-def sample_texts(chosen: DataFrame, label: str) -> pa.Table:
-    """The chosen rows as columns text and label: the only text that reaches the driver."""
-    return (chosen.where(F.length("text") <= MAX_CHARS).select("text", F.col(label).alias("label"))
+def sample_texts(chosen: DataFrame, label: str, most_chars: int = MAX_CHARS) -> pa.Table:
+    """The chosen rows as columns text and label: the only text that reaches the driver.
+
+    A longer text gives a stretch of ``most_chars`` from a place that its hash names."""
+    first = 1 + F.pmod(F.xxhash64("text"), F.length("text") - most_chars + 1)
+    stretch = F.when(F.length("text") > most_chars, F.substring("text", first.cast("int"), F.lit(most_chars))).otherwise(F.col("text"))
+    return (chosen.where(F.col("text").isNotNull()).select(stretch.alias("text"), F.col(label).alias("label"))
             .orderBy(F.xxhash64("text"), "label").toArrow())
