@@ -1,7 +1,8 @@
 """Quality score of documents.
 
 Words get vectors by random indexing: every word has a fixed sparse random
-vector, and a word's meaning is the sum of those of its neighbours and its own.
+vector, and a word's meaning is the sum of those of its neighbours, in all
+documents, and its own.
 A document is the mean of its words, with the length of that mean, the likeness
 of successive words (both show repetition) and the number of words. A network of
 two layers scores it, and a temperature fitted on rows it wasn't trained on makes the scores probabilities.
@@ -9,6 +10,7 @@ two layers scores it, and a temperature fitted on rows it wasn't trained on make
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +24,8 @@ from docfold.llm.text import flat_utf8, row_blocks
 from docfold.sources.tables import table_path
 
 BUCKETS, SIZE, HIDDEN = 1 << 15, 32, 24
+#: Bytes of text that are hashed at once, which takes about 60 times the memory.
+BLOCK = 1 << 20
 INPUTS = SIZE + 3
 
 #: Kinds of byte: 0 white space, 1 letters and everything beyond ASCII, 2 digits, 3 signs.
@@ -49,17 +53,48 @@ def word_buckets(flat: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return buckets.astype(np.int64), np.searchsorted(bounds, starts[words], "right") - 1
 
 
-def word_vectors(buckets: np.ndarray, rows: np.ndarray, reach: int = 2) -> np.ndarray:
+#: The random vector of each bucket.
+OWN = np.random.default_rng(7).choice(np.array([-1, 0, 0, 0, 1], np.int8), (BUCKETS, SIZE))
+
+
+def add_neighbours(total: np.ndarray, buckets: np.ndarray, rows: np.ndarray, reach: int = 2) -> None:
+    """Add the vectors of all words within ``reach`` words to those of each bucket."""
+    near = np.zeros((len(buckets), SIZE), np.int8)
+    for gap in range(1, min(reach, len(buckets) - 1) + 1):
+        same = (rows[gap:] == rows[:-gap])[:, None]
+        near[:-gap] += OWN[buckets[gap:]] * same
+        near[gap:] += OWN[buckets[:-gap]] * same
+    order = np.argsort(buckets, kind="stable")
+    firsts = np.flatnonzero(np.diff(buckets[order], prepend=-1))
+    if len(firsts):
+        total[buckets[order][firsts]] += np.add.reduceat(near[order], firsts, axis=0, dtype=np.int64)
+
+
+def neighbour_sums(docs: DataFrame) -> np.ndarray:
+    """For each bucket the summed vectors of its words' neighbours in column
+    ``text`` of all documents. One row per bucket reaches the driver."""
+    columns = [f"d{i}" for i in range(SIZE)]
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((BUCKETS, SIZE), np.int64)
+        for batch in batches:
+            flat, bounds = flat_utf8(batch.column(0))
+            for a, b in row_blocks(bounds, BLOCK):
+                add_neighbours(total, *word_buckets(flat[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a]))
+        found = np.flatnonzero(total.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), *(pa.array(total[found, i]) for i in range(SIZE))], ["bucket", *columns])
+
+    summed = docs.select("text").mapInArrow(sums, "bucket int, " + ", ".join(f"{c} long" for c in columns))
+    rows = summed.groupBy("bucket").agg(*(F.sum(c).alias(c) for c in columns)).toArrow()
+    total = np.zeros((BUCKETS, SIZE), np.int64)
+    total[rows["bucket"].to_numpy()] = np.column_stack([rows[c].to_numpy() for c in columns])
+    return total
+
+
+def word_vectors(neighbours: np.ndarray) -> np.ndarray:
     """Random-indexing vectors of all buckets, of length one."""
-    rng = np.random.default_rng(7)
-    own = rng.choice(np.array([-1, 0, 0, 0, 1], np.float32), (BUCKETS, SIZE))
-    total = own * 2
-    for gap in range(1, reach + 1):
-        near = rows[gap:] == rows[:-gap]
-        left, right = buckets[:-gap][near], buckets[gap:][near]
-        for d in range(SIZE):
-            total[:, d] += np.bincount(left, own[right, d], BUCKETS) + np.bincount(right, own[left, d], BUCKETS)
-    return (total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-6)).astype(np.float32)
+    total = (neighbours + 2 * OWN).astype(np.float32)
+    return total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-6)
 
 
 @dataclass
@@ -79,7 +114,7 @@ class QualityModel:
         """What the network reads of each text; zeros for a text without words."""
         flat, bounds = flat_utf8(texts)
         pooled = np.zeros((len(texts), INPUTS))
-        for a, b in row_blocks(bounds):
+        for a, b in row_blocks(bounds, BLOCK):
             buckets, rows = word_buckets(flat[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a])
             if len(rows):
                 firsts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
@@ -117,12 +152,12 @@ def fit(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
     return minimise(start, slopes, steps=600, rate=0.01)
 
 
-def train(sample: pa.Table) -> QualityModel:
-    """A model from texts with label 0 or 1; every fifth text only sets the
-    temperature. Without texts of both labels it scores every text alike."""
+def train(sample: pa.Table, neighbours: np.ndarray | int = 0) -> QualityModel:
+    """A model from texts with label 0 or 1 and the sums of ``neighbour_sums``; every
+    fifth text only sets the temperature. Without texts of both labels it scores
+    every text alike."""
     texts, y = sample["text"].cast(pa.large_string()).combine_chunks(), np.array(sample["label"].to_pylist(), float)
-    vectors = word_vectors(*word_buckets(*flat_utf8(texts)))
-    model = QualityModel(vectors, np.zeros(INPUTS), np.ones(INPUTS), [np.zeros((INPUTS, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.zeros(())])
+    model = QualityModel(word_vectors(neighbours), np.zeros(INPUTS), np.ones(INPUTS), [np.zeros((INPUTS, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.zeros(())])
     if len(set(y)) < 2:
         model.layers[3] = np.array(4.0 if len(y) and y[0] else -4.0 if len(y) else 0.0)
         return model
@@ -149,18 +184,18 @@ def quality_column(spark: SparkSession, text: Column, model: QualityModel) -> Co
 
 
 def train_on(docs: DataFrame, labels: DataFrame, rows_per_label: int = 3000) -> QualityModel:
-    """A model from about ``rows_per_label`` texts of each ``quality`` in
-    ``labels``; a document with conflicting labels counts as the lower one."""
+    """A model from the words of all ``docs`` and about ``rows_per_label`` texts of each
+    ``quality`` in ``labels``; a document with conflicting labels counts as the lower one."""
     labels = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     chosen = chosen_rows(labels, "quality", rows_per_label)
-    docs = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most about 2 * rows_per_label ids
-    return train(sample_texts(docs, "quality"))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most about 2 * rows_per_label ids
+    return train(sample_texts(texts, "quality"), neighbour_sums(docs))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality score of every document; a quarter of them is held out of training."""
+    """Quality score of every document; the labels of a quarter of them are held out of training."""
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
     test = held_out("doc_id", 4, 2)
-    model = train_on(docs.where(~test), spark.read.parquet(table_path(tables_dir, "labels")))
+    model = train_on(docs, spark.read.parquet(table_path(tables_dir, "labels")).where(~test))
     scored = docs.select("doc_id", test.alias("held_out"), quality_column(spark, F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))

@@ -1,9 +1,11 @@
 """Quality scores: held-out accuracy, and texts with nothing to go by."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from docfold.llm.quality import document_quality, quality_column, train
+from docfold.llm.quality import BUCKETS, OWN, SIZE, document_quality, neighbour_sums, quality_column, train, word_buckets
+from docfold.llm.text import flat_utf8
 
 
 def test_held_out_accuracy(spark, data_root):
@@ -25,6 +27,26 @@ def test_odd_texts_and_single_labels(spark):
         assert all(0 <= s <= 1 for s in scores) and scores[0] == scores[1] == scores[2]
 
 
+def test_neighbour_sums_equal_brute_force(spark):
+    texts = ["a b c a", None, "", "x", "b a", "c " * 40_000, "ä 12 !? b"]
+    expected = np.zeros((BUCKETS, SIZE), int)
+    for text in texts:
+        buckets, _ = word_buckets(*flat_utf8(pa.array([text], pa.string())))
+        for i, bucket in enumerate(buckets):
+            for other in [*buckets[max(0, i - 2):i], *buckets[i + 1:i + 3]]:
+                expected[bucket] += OWN[other]
+    found = neighbour_sums(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3))
+    assert (found == expected).all() and found.any()
+
+
+def test_training_on_a_very_long_text(spark, tmp_path):
+    texts = [f"good words {i}" if i % 2 else f"*** $$$ {i}" for i in range(60)] + ["$$$ " * 1_000_000]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(61)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    scores = {r.doc_id: r.score for r in document_quality(spark, str(tmp_path)).collect()}
+    assert len(scores) == 61 and scores[60] < 0.5 and scores[1] > 0.5 > scores[2]
+
+
 def test_unlabelled_tables(spark, tmp_path):
     spark.createDataFrame([(1, "a b")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
