@@ -26,7 +26,7 @@ from docfold.sources.tables import table_path
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier scores below 0.7; none if the
     labels don't show it both good and bad texts."""
-    model = learn_quality(docs.where(~held_out("doc_id", 4, 2)), spark.read.parquet(table_path(tables_dir, "labels")))
+    model = learn_quality(docs, spark.read.parquet(table_path(tables_dir, "labels")).where(~held_out("doc_id", 4, 2)))
     if not model.tells_apart:
         return docs
     return docs.where(quality_column(spark, F.col("text"), model) >= 0.7)
