@@ -20,6 +20,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -38,7 +39,9 @@ UNIT = re.compile(r" *[^ \n]+| +|\n")
 SPACE = "▁"
 LONG = 48
 #: Encoded words that a task remembers, the shared ones included.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 17
+#: Bytes of text that are split into words at once.
+BLOCK = 1 << 20
 
 
 @dataclass
@@ -73,6 +76,18 @@ class Vocabulary:
         pairs, made = np.array([*joins, (np.iinfo(np.int64).max, -1)], np.int64).T
         return cls(scores, ids, bytes_at[0], texts, characters, ranks, pairs.copy(), made.copy())
 
+    @cached_property
+    def laid_out(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The texts of all pieces end to end, their sizes and starts."""
+        sizes = np.array([len(t) for t in self.texts])
+        return np.frombuffer(b"".join(self.texts), np.uint8), sizes, np.cumsum(sizes) - sizes
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The text of ``ids``: pieces end to end, without the space before the first."""
+        blob, sizes, starts = self.laid_out
+        long = sizes[ids]
+        return blob[np.arange(long.sum()) + np.repeat(starts[ids] - np.cumsum(long) + long, long)].tobytes().removeprefix(b" ")
+
     def symbol_ids(self, symbols: list[str]) -> bytes:
         """Ids as 32-bit integers; a character without a piece becomes its bytes."""
         ids = [i for s in symbols for i in ([self.ids[s]] if s in self.ids else [self.first_byte + b for b in s.encode()])]
@@ -207,64 +222,60 @@ def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def encode_column(text: Column, shared: Broadcast) -> Column:
-    """Ids of a text column; ``shared`` holds the frequent words and the vocabulary."""
+    """Ids of a text column, and whether they decode to the text again; ``shared``
+    holds the frequent words and the vocabulary."""
     def batches(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         frequent, vocabulary = shared.value
         known = dict(frequent)
         for batch in texts:
             flat, bounds = flat_utf8(batch)
-            found = []
-            for first, last in row_blocks(bounds):
-                units = [UNIT.findall(" " + flat[start:end].tobytes().decode().replace(SPACE, " ")) if end > start else []
-                         for start, end in pairwise(bounds[first:last + 1])]
+            found, sizes, same = [np.zeros(0, np.int32)], [0], []
+            for first, last in row_blocks(bounds, BLOCK):
+                own_texts = [flat[start:end].tobytes() for start, end in pairwise(bounds[first:last + 1])]
+                units = [UNIT.findall(" " + text.decode().replace(SPACE, " ")) if text else [] for text in own_texts]
                 if len(known) > REMEMBERED:
                     known = dict(frequent)
                 new = list(set().union(*units).difference(known))
                 known.update(zip(new, vocabulary.encode_units(new)))
-                found += [b"".join(map(known.__getitem__, own)) for own in units]
-            offsets = np.cumsum([0, *(len(ids) // 4 for ids in found)])
-            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+                ids = [np.frombuffer(b"".join(map(known.__getitem__, own)), np.int32) for own in units]
+                same += [vocabulary.decode(own) == text for own, text in zip(ids, own_texts)]
+                sizes += [len(own) for own in ids]
+                found.append(np.concatenate(ids))
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(found)))
+            yield pa.StructArray.from_arrays([lists, pa.array(same, pa.bool_())], ["ids", "round_trip"])
 
-    return F.arrow_udf(batches, "array<int>").asNondeterministic()(text)
+    return F.arrow_udf(batches, "ids array<int>, round_trip boolean").asNondeterministic()(text)
 
 
 def decode_column(ids: Column, vocabulary: Vocabulary) -> Column:
-    """Text of a column of ids: pieces end to end, without the space before the first."""
-    pieces = vocabulary.texts
-
+    """Text of a column of ids; empty for null."""
     def batches(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        blob, sizes = np.frombuffer(b"".join(pieces), np.uint8), np.array([len(p) for p in pieces])
-        starts = np.cumsum(sizes) - sizes
         for batch in lists:
-            texts = []
-            for own in batch:
-                own = own.values.to_numpy() if own.is_valid and len(own.values) else np.zeros(0, int)
-                long = sizes[own]
-                places = np.arange(long.sum()) + np.repeat(starts[own] - np.cumsum(long) + long, long)
-                texts.append(blob[places].tobytes().decode(errors="replace").removeprefix(" "))
-            yield pa.array(texts, pa.string())
+            found = [vocabulary.decode(own.values.to_numpy()) if own.is_valid and len(own.values) else b"" for own in batch]
+            yield pa.array([text.decode(errors="replace") for text in found], pa.string())
 
     return F.arrow_udf(batches, "string").asNondeterministic()(ids)
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, dictionary_words: int = 1 << 15) -> DataFrame:
-    """``docs`` with ``ids``, the pieces of column ``text``; null and empty texts have none.
+    """``docs`` with ``ids``, the pieces of column ``text``, and ``round_trip``, whether
+    they decode to the text again (they do unless it holds the sign that stands for
+    a space). Null and empty texts have no ids.
 
-    An existing column of that name is replaced. ``dictionary_words`` bounds the
+    Existing columns of these names are replaced. ``dictionary_words`` bounds the
     shared dictionary and has no effect on the result.
     """
     known = encode_words(frequent_words(docs.select("text"), dictionary_words), vocabulary).toArrow()
     frequent = {word: np.array(ids, np.int32).tobytes() for word, ids in zip(known["word"].to_pylist(), known["ids"].to_pylist())}
-    return docs.withColumn("ids", encode_column(F.col("text"), docs.sparkSession.sparkContext.broadcast((frequent, vocabulary))))
+    encoded = encode_column(F.col("text"), docs.sparkSession.sparkContext.broadcast((frequent, vocabulary)))
+    kept = docs.drop("ids", "round_trip")
+    return kept.withColumn("_encoded", encoded).select(*(F.col(f"`{c}`") for c in kept.columns), "_encoded.*")
 
 
 def encoded_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
-    """``doc_id``, ``ids``, their number, and whether they decode to the text again
-    (they do unless it holds the sign that stands for a space)."""
-    vocabulary = Vocabulary.load(vocabulary_path)
-    encoded = encode_documents(docs.select("doc_id", "text"), vocabulary)
-    same = decode_column(F.col("ids"), vocabulary) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), same.alias("round_trip"))
+    """``doc_id``, ``ids``, their number, and whether they decode to the text again."""
+    encoded = encode_documents(docs.select("doc_id", "text"), Vocabulary.load(vocabulary_path))
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), "round_trip")
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
