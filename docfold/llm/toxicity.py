@@ -198,14 +198,15 @@ def train_on(docs: DataFrame, labels: DataFrame, rows_per_label: int = 3000) ->
     """A model from about ``rows_per_label`` texts of each ``toxic`` in ``labels``; a
     document with conflicting labels counts as toxic."""
     labels = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    docs = docs.select("doc_id", "text").join(labels, "doc_id")
-    return train(sample_texts(chosen_rows(docs, "toxic", rows_per_label), "toxic"))
+    chosen = chosen_rows(labels, "toxic", rows_per_label)
+    docs = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most about 2 * rows_per_label ids
+    return train(sample_texts(docs, "toxic"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document; a fifth of them is held out of training."""
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
     test = held_out("doc_id", 5, 0)
-    model = train_on(docs.where(~test), spark.read.parquet(table_path(tables_dir, "labels")))
+    model = train_on(docs, spark.read.parquet(table_path(tables_dir, "labels")).where(~test))
     scored = docs.select("doc_id", test.alias("held_out"), toxicity_column(spark, F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
