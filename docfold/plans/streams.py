@@ -90,7 +90,7 @@ def stream_dedupe_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each source position once, from a stream with replays."""
     folder = job_folder(spark, "dedupe-stream")
     jobs.stream_distinct_records(_stream(spark, tables_dir), f"{folder}/out", f"{folder}/checkpoint")
-    return spark.read.schema(DISTINCT_SCHEMA).parquet(f"{folder}/out")
+    return jobs.read_batches(spark, f"{folder}/out", DISTINCT_SCHEMA)
 
 
 STREAM_DEDUPE_REPLAYS_SQL = """

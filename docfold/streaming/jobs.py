@@ -23,6 +23,8 @@ from docfold.operators.checks import ERROR, OK, inspect_records
 from docfold.operators.merge import changes_as_state
 from docfold.operators.state import routed_changes
 from docfold.sinks.store import CollectionStore
+from docfold.streaming.positions import RANGES, add_positions, unseen_records
+
 
 def _finished(spark: SparkSession, pattern: str) -> list[str]:
     """Folders matching ``pattern`` whose write was committed."""
@@ -94,26 +96,32 @@ def sync_stream(records: DataFrame, folder: str, checkpoint: str,
     return store
 
 
-def distinct_positions(records: DataFrame) -> DataFrame:
-    """Drop re-delivered records whatever their arrival order: each
-    (topic, partition, offset) passes once.
+def run_on_unseen(records: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None]) -> None:
+    """``run`` with each source position passed once, whatever order its copies come in.
 
-    There is no watermark, so a copy that comes back days later, or a batch of old offsets read after newer ones, is
-    still recognised. The price is state: one small entry per position seen,
-    hash-partitioned over the state store's shuffle partitions and saved in
-    the checkpoint. On a cluster, run it with the RocksDB state store
-    (``spark.sql.streaming.stateStore.providerClass``) so that state lives on
-    executor disks rather than in memory.
-    """
-    return records.dropDuplicates(["topic", "partition", "offset"])
+    There is no watermark, so a copy that comes back days later, or a batch of old
+    offsets read after newer ones, is still recognised. What was seen is kept as
+    offset ranges below the checkpoint, one small table per batch."""
+    spark = records.sparkSession
+    folder = f"{checkpoint}/positions"
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        paths = _finished(spark, f"{folder}/epoch={epoch - 1}/attempt=*")
+        seen = spark.read.schema(RANGES).parquet(*paths) if paths else spark.createDataFrame([], RANGES)
+        handler(unseen_records(batch, seen), epoch)
+        write_batch_once(add_positions(seen, batch), f"{folder}/epoch={epoch}")
+
+    run(records, checkpoint, handle)
 
 
 def stream_distinct_records(records: DataFrame, out: str, checkpoint: str) -> None:
     """Write each distinct source position once to Parquet, exactly once,
-    for input split into batches in any way and order, across restarts."""
-    deduped = distinct_positions(records).select(
-        "topic", "partition", "offset", "key", "value", "timestamp")
-    run(deduped, checkpoint, sink=("parquet", out))
+    for input split into batches in any way and order, across restarts.
+    ``read_batches`` reads the result."""
+    def handle(unseen: DataFrame, epoch: int) -> None:
+        write_batch_once(unseen.select("topic", "partition", "offset", "key", "value", "timestamp"), f"{out}/epoch={epoch}")
+
+    run_on_unseen(records, checkpoint, handle)
 
 
 def stream_index_actions(records: DataFrame, out: str, checkpoint: str) -> None:
@@ -122,32 +130,29 @@ def stream_index_actions(records: DataFrame, out: str, checkpoint: str) -> None:
     run(index_actions(routed_changes(records)), checkpoint, sink=("json", out))
 
 
-POSITION_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()), T.StructField("destination", T.StringType()),
-    T.StructField("window_start", T.TimestampType()), T.StructField("is_delete", T.BooleanType())])
+HOURLY_SCHEMA = T.StructType([
+    T.StructField("destination", T.StringType()), T.StructField("window_start", T.TimestampType()),
+    T.StructField("upserts", T.LongType()), T.StructField("deletes", T.LongType())])
 
 
 def stream_hourly_changes(records: DataFrame, out: str, checkpoint: str) -> None:
-    """Capture the hour of every routed change, without payloads, for ``hourly_changes``.
+    """Count upserts and deletes per destination and UTC hour for ``hourly_changes``;
+    a position delivered again counts once.
 
-    The stream itself keeps no state, so a record may be late by any time and
-    files may come in any order."""
-    def handle(batch: DataFrame, epoch: int) -> None:
+    Each batch adds its own counts of the hours it touches, so a record may be late
+    by any time, and what is stored doesn't grow with the number of records."""
+    def handle(unseen: DataFrame, epoch: int) -> None:
+        d = F.col("is_delete")
         hour = utc_hour_start(F.col("timestamp")).alias("window_start")
-        routed = routed_changes(batch, require_key=False)
-        write_batch_once(routed.select("topic", "partition", "offset", "destination", hour, "is_delete").distinct(),
-                         f"{out}/epoch={epoch}")
+        write_batch_once(routed_changes(unseen, require_key=False).groupBy("destination", hour).agg(
+            F.count_if(~d).alias("upserts"), F.count_if(d).alias("deletes")), f"{out}/epoch={epoch}")
 
-    run(records, checkpoint, handle)
+    run_on_unseen(records, checkpoint, handle)
 
 
 def hourly_changes(spark: SparkSession, out: str) -> DataFrame:
-    """Upserts and deletes per destination and UTC hour; a position delivered again counts once."""
-    changes = read_batches(spark, out, POSITION_SCHEMA).dropDuplicates(["topic", "partition", "offset"])
-    d = F.col("is_delete")
-    return changes.groupBy("destination", "window_start").agg(
-        F.count_if(~d).alias("upserts"), F.count_if(d).alias("deletes"))
+    """Upserts and deletes per destination and UTC hour, over all batches."""
+    return sum_partials(spark, out, ["destination", "window_start"], ["upserts", "deletes"], HOURLY_SCHEMA)
 
 
 def stream_error_monitor(records: DataFrame, out: str, quarantine: str, checkpoint: str) -> None:
@@ -209,6 +214,6 @@ def live_counts(store: CollectionStore) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("live_documents")))
 
 
-__all__ = ["OK", "distinct_positions", "hourly_changes", "live_counts", "read_batches", "row_collections", "run",
+__all__ = ["OK", "hourly_changes", "live_counts", "read_batches", "row_collections", "run", "run_on_unseen",
            "stream_distinct_records", "stream_error_monitor", "stream_hourly_changes", "stream_index_actions", "stream_row_events",
            "sum_partials", "sync_stream", "write_batch_once"]

@@ -1,6 +1,7 @@
 """Streaming jobs equal their batch versions under any file order and a restart."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from docfold.sinks.store import CollectionStore
 from docfold.sources.records import read_records
 from docfold.sources.tables import read_table
 from docfold.streaming import jobs
+from docfold.streaming.positions import RANGES, add_positions, unseen_records
 
 
 def _split_log(spark, sf001, root):
@@ -102,6 +104,31 @@ def test_dedupe_stream_passes_each_position_once(spark, split, tmp_path):
     assert got.count() == whole
 
 
+def test_positions_equal_brute_force(spark):
+    rng = random.Random(8)
+    ranges, seen = spark.createDataFrame([], RANGES), set()
+    for _ in range(4):
+        batch = [(t, p, o) for t, p, o in zip(rng.choices("ab", k=60), rng.choices([0, 1], k=60), rng.choices(range(40), k=60))]
+        records = spark.createDataFrame(batch, "topic string, partition int, offset long")
+        assert _rows(unseen_records(records, ranges, block=7)) == sorted(set(batch) - seen)
+        seen |= set(batch)
+        rows = add_positions(ranges, records, block=7).collect()
+        assert sorted((r.topic, r.partition, o) for r in rows for o in range(r.first, r.last + 1)) == sorted(seen)
+        assert len(rows) == sum((t, p, o - 1) not in seen for t, p, o in seen)
+        ranges = spark.createDataFrame(rows, RANGES)
+
+
+def test_state_does_not_grow_when_a_log_comes_again(spark, split, tmp_path):
+    files, _ = split
+    inbox, out, ck = str(tmp_path / "inbox"), str(tmp_path / "out"), str(tmp_path / "ck")
+    sizes = []
+    for _ in range(2):
+        _feed(spark, files, inbox)
+        jobs.stream_hourly_changes(read_records(spark, inbox, streaming=True), out, ck)
+        sizes.append((jobs.read_batches(spark, out, jobs.HOURLY_SCHEMA).count(), spark.read.parquet(f"{ck}/positions/epoch={len(sizes)}").count()))
+    assert sizes[0] == sizes[1]
+
+
 def test_batch_write_replaces_an_unfinished_attempt(spark, tmp_path):
     path = str(tmp_path / "epoch=3")
     # An earlier attempt that died while it committed left data but no marker.
