@@ -108,7 +108,7 @@ def give_final_names(batches: Iterator[pa.RecordBatch], written: str, final: str
 
 
 def sharded(pages: DataFrame, facts: DataFrame, shard_bytes: int) -> DataFrame:
-    """``pages`` with their ``shard``: cells of the id range, cut by the bytes
+    """``pages`` with their ``shard``, dealt out by it: cells of the id range, cut by the bytes
     before them. A cell larger than a shard is split by digest, so that an id
     with very many pages is too."""
     low, high, total = facts.agg(F.min("page_id"), F.max("page_id"), F.sum("bytes")).first()
@@ -119,8 +119,9 @@ def sharded(pages: DataFrame, facts: DataFrame, shard_bytes: int) -> DataFrame:
     before = F.sum("size").over(Window.orderBy("cell")) - F.col("size")  # at most about 8 rows for each shard
     sizes = sizes.select("cell", "size", before.alias("before"))
     part = F.when(F.col("size") > shard_bytes, F.conv(F.substring(F.hex("digest"), 1, 4), 16, 10).cast("double") / 65536).otherwise(0.0)
-    return pages.withColumn("cell", cell).join(F.broadcast(sizes), "cell").withColumn(
-        "shard", F.floor((F.col("before") + part * F.col("size")) / shard_bytes).cast("long")).drop("cell", "size", "before")
+    shard = F.floor((F.col("before") + part * F.col("size")) / shard_bytes).cast("long")
+    rows = pages.withColumn("cell", cell).join(F.broadcast(sizes), "cell").withColumn("shard", shard).drop("cell", "size", "before")
+    return rows.repartition(int(total or 0) // shard_bytes + 1, "shard")  # a number, so that small tasks aren't joined
 
 
 def write_archives(pages: DataFrame, folder: str, shard_bytes: int = 128 << 20, roll_bytes: int = 64 << 20, least_revisit: int = 0,
@@ -143,7 +144,7 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = 128 << 20,
     notes = facts.select("page_id", "digest").join(stored, "digest").where("not page_id <=> refers_to").distinct()
     rows = sharded(pages.withColumn("refers_to", F.lit(None).cast("long")).unionByName(notes, allowMissingColumns=True), facts, shard_bytes)
     written = f"{folder}/attempts"
-    (rows.repartition("shard").sortWithinPartitions("shard", "page_id", "digest", F.col("payload").isNotNull(), "url")
+    (rows.sortWithinPartitions("shard", "page_id", "digest", F.col("payload").isNotNull(), "url")
      .mapInArrow(lambda b: write_shards(b, written, roll_bytes, date), MANIFEST).write.parquet(f"{folder}/written"))
     (spark.read.schema(MANIFEST).parquet(f"{folder}/written").mapInArrow(lambda b: give_final_names(b, written, f"{folder}/archives"), MANIFEST)
      .write.parquet(f"{folder}/manifest"))
@@ -189,7 +190,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     files = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest").select("file")
-    return files.repartition("file").mapInArrow(read, RECORD)
+    return files.repartitionByRange(max(1, files.count()), "file").mapInArrow(read, RECORD)  # a task for each archive
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

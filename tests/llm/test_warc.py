@@ -4,6 +4,8 @@ import base64
 import glob
 import hashlib
 
+from pyspark.sql import functions as F
+
 from docfold.llm.warc import read_archives, write_archives
 
 PAGES = [(i, f"http://site/{i}", f"<p>{i % 7 if i % 3 else i}" * 50) for i in range(60)] + [
@@ -27,6 +29,7 @@ def test_round_trip(spark, tmp_path):
         folder = str(tmp_path / str(run))
         manifest = write_archives(pages.repartition(parts), folder, shard_bytes=2000, roll_bytes=300, least_revisit=least)
         assert manifest.count() > 5
+        assert read_archives(spark, folder).select(F.spark_partition_id()).distinct().count() > 5  # archives are read side by side
         rows = read_archives(spark, folder).collect()
         assert sorted(((r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in rows), key=repr) == expected(PAGES, least)
         kept = {(i, (html or "").encode()) for i, _, html in PAGES}
