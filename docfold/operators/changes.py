@@ -53,7 +53,8 @@ def flatten_changes(df: DataFrame, op_col: str = "op", before_col: str = "before
 
 def snapshot_to_records(df: DataFrame, topic: str, key_cols: Sequence[str],
                         extra_fields: dict[str, Column] | None = None,
-                        flag: str = DELETE_FLAG) -> DataFrame:
+                        flag: str = DELETE_FLAG, offset: int = SNAPSHOT_OFFSET,
+                        is_delete: str | None = None) -> DataFrame:
     """An initial load: one upsert record per row of a table.
 
     ``key`` is the key column as text (or a JSON object of several key
@@ -61,9 +62,14 @@ def snapshot_to_records(df: DataFrame, topic: str, key_cols: Sequence[str],
     JSON object of every column, nulls kept, plus ``extra_fields`` and the
     delete flag 'false'. Dates are written YYYY-MM-DD and timestamps as UTC
     ISO-8601 text with microseconds and a trailing Z.
+
+    For a later load give its ``offset`` and, in ``is_delete``, the name of a boolean
+    column that marks rows which are gone; it isn't written.
     """
     fields = []
     for f in df.schema.fields:
+        if f.name == is_delete:
+            continue
         c = F.col(f.name)
         t = f.dataType.typeName()
         if t == "timestamp":
@@ -73,7 +79,8 @@ def snapshot_to_records(df: DataFrame, topic: str, key_cols: Sequence[str],
         fields.append(c.alias(f.name))
     for name, c in (extra_fields or {}).items():
         fields.append(c.alias(name))
-    fields.append(F.lit("false").alias(flag))
+    deleted = F.col(is_delete) if is_delete else F.lit(False)
+    fields.append(deleted.cast("string").alias(flag))
     if len(key_cols) == 1:
         key = F.col(key_cols[0]).cast("string")
     else:
@@ -81,7 +88,7 @@ def snapshot_to_records(df: DataFrame, topic: str, key_cols: Sequence[str],
     return df.select(
         F.lit(topic).alias("topic"),
         key.alias("key"),
-        F.lit(SNAPSHOT_OFFSET).cast("bigint").alias("offset"),
+        F.lit(offset).cast("bigint").alias("offset"),
         F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("value"),
     )
 

@@ -17,7 +17,7 @@ from docfold.session import job_folder
 from docfold.sources.tables import read_table
 
 
-def _saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as a table, for jobs that read it more than once."""
     folder = job_folder(df.sparkSession, name)
     df.write.parquet(folder)
@@ -26,16 +26,18 @@ def _saved(df: DataFrame, name: str) -> DataFrame:
 
 def document_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of every document with the time span in which it was valid."""
-    changes = _saved(routed_changes(read_table(spark, tables_dir, "change_log")), "versions")
+    changes = saved(routed_changes(read_table(spark, tables_dir, "change_log")), "versions")
     return document_versions(changes).select("destination", "key", "version_number", "offset", "valid_from", "valid_to", "value")
 
 
-DOCUMENT_VERSION_HISTORY_SQL = "WITH " + CHECKED_CHANGES + """,
+TIMED_CHANGES = CHECKED_CHANGES + """,
 once AS (SELECT DISTINCT destination, key, topic, "partition", "offset", "timestamp", value, is_delete
          FROM routed WHERE key IS NOT NULL),
 timed AS (
   SELECT *, max("timestamp") OVER w AS valid_from, count(*) FILTER (WHERE NOT is_delete) OVER w AS version_number
-  FROM once WINDOW w AS (PARTITION BY destination, key ORDER BY "offset", topic, "partition")),
+  FROM once WINDOW w AS (PARTITION BY destination, key ORDER BY "offset", topic, "partition"))"""
+
+DOCUMENT_VERSION_HISTORY_SQL = "WITH " + TIMED_CHANGES + """,
 ended AS (
   SELECT *, lead(valid_from) OVER (PARTITION BY destination, key ORDER BY "offset", topic, "partition") AS valid_to
   FROM timed)
@@ -54,7 +56,7 @@ def with_content(changes: DataFrame) -> DataFrame:
 def document_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which fields of a document each change added, removed or altered, with old and new values."""
     changes = with_content(routed_changes(read_table(spark, tables_dir, "change_log"), keep_payload=True))
-    return field_changes(_saved(changes.select(
+    return field_changes(saved(changes.select(
         "destination", "key", "topic", "partition", "offset", "timestamp", "is_delete", "content"), "contents"))
 
 

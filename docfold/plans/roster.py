@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from docfold.functions.names import destination_name
 from docfold.operators.changes import snapshot_to_records
+from docfold.operators.loads import DELETED, load_differences
+from docfold.plans.documents import saved
+from docfold.sinks.records import write_records
 from docfold.sources.tables import read_table
 
 # Routing fields written into every roster record, and the source topic.
@@ -32,6 +35,20 @@ def initial_load_students(spark: SparkSession, tables_dir: str) -> DataFrame:
                           .alias("destination"), "value")
 
 
+def roster_changes(earlier: DataFrame, later: DataFrame, path: str, offset: int = 0) -> DataFrame:
+    """What changed between two loads of the roster, one row per student.
+
+    The changes are also written to ``path`` as keyed records, deletes included,
+    for the sync of the student collection. Give each load a higher ``offset``
+    than the one before."""
+    differences = saved(load_differences(earlier, later, "student_usi"), "roster-changes")
+    gone = differences.select(*later.columns, (F.col("op") == DELETED).alias("_gone"))
+    write_records(snapshot_to_records(
+        gone, ROSTER_TOPIC, ["student_usi"], offset=offset, is_delete="_gone",
+        extra_fields={"projectname": F.lit(ROSTER_PROJECT), "resourcename": F.lit(ROSTER_RESOURCE)}), path)
+    return differences
+
+
 def students_per_school(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrolled and withdrawn students per school with school attributes."""
     roster = _roster(spark, tables_dir).select(
