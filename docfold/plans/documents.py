@@ -12,6 +12,7 @@ from docfold.operators.expand import expand_json_fields, parse_text_fields, set_
 from docfold.operators.history import document_versions, field_changes
 from docfold.operators.mappings import field_mappings
 from docfold.operators.state import live_documents, routed_changes
+from docfold.operators.tables import document_cells, write_document_tables
 from docfold.plans.checked_sql import CHECKED_CHANGES
 from docfold.session import job_folder
 from docfold.sources.tables import read_table
@@ -66,6 +67,14 @@ def index_field_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return field_mappings(expand_json_fields(live_documents(read_table(spark, tables_dir, "change_log"))))
 
 
+def documents_to_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live documents as relational tables, one per destination and one per list
+    inside them, for queries in plain SQL; returned as one row per value."""
+    folder = job_folder(spark, "tables")
+    write_document_tables(expand_json_fields(live_documents(read_table(spark, tables_dir, "change_log"))), folder)
+    return document_cells(spark, folder)
+
+
 def with_school(documents: DataFrame, schools: DataFrame) -> DataFrame:
     """Live documents with the school that their content refers to.
 
