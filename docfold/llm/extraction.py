@@ -5,9 +5,11 @@ between. Each block is described by the tags, classes and ids above it, its
 words and its length. A bidirectional LSTM reads the whole sequence and decides
 for each block whether it belongs to the article.
 
-The network learns from layouts generated here: article and page furniture in
-random order and nesting, with the words that each commonly has. Most boxes carry
-the names that pages use for them; the others only their words tell apart.
+What a word tells is learned from the pages themselves, in any language: boxes
+with telling names, such as ``article`` or ``footer``, label the words they hold.
+How far to trust words, names and neighbours, the network learns from layouts
+generated here: article and page furniture in random order and nesting, some of it
+without telling names, in a made-up language.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import html
 import random
 import re
 import zlib
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,8 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfold.llm.adam import minimise
-from docfold.llm.quality import BUCKETS, word_buckets
-from docfold.llm.text import flat_utf8
+from docfold.llm.quality import BLOCK, BUCKETS, word_buckets
+from docfold.llm.text import flat_utf8, row_blocks
 from docfold.sources.tables import table_path
 
 TOKEN = re.compile(
@@ -36,47 +39,21 @@ VOID = frozenset("area base col embed hr img input link meta source track wbr".s
 INLINE = frozenset("a abbr b bdi bdo big br cite code data dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 ONE_AT_A_TIME = frozenset("p li dt dd tr td th option".split())
 
-#: Words that running text and each kind of page furniture use, in English, German, French and Spanish.
-WORDS = {kind: words.split() for kind, words in {
-    "prose": "the of and to in a is that it was for on with as his her they at be this had from by not but were which have an one all would there their been has when who "
-             "der die das und in den von zu mit sich des auf für ist im dem nicht ein eine als auch es an werden aus er hat dass sie nach wird bei einer um war "
-             "le la les de des et en un une du que est pour qui dans par sur au pas plus ne se ce il elle avec sont été mais aux "
-             "el los las que y del se por con no su para es al lo como más o pero sus fue este ha si porque esta son entre cuando muy sin sobre",
-    "menu": "home about contact us news products services blog shop store search menu login help faq support careers jobs sitemap archive categories tags next previous top more "
-            "events gallery pricing downloads forum team press startseite über kontakt impressum datenschutz suche hilfe produkte aktuelles karriere accueil contactez recherche "
-            "produits actualités aide boutique inicio contacto productos noticias ayuda tienda buscar copyright rights reserved terms imprint powered legal mentions légales aviso "
-            "share facebook twitter instagram linkedin youtube related popular recommended articles posts read",
-    "consent": "we use cookies cookie consent accept all reject decline settings preferences privacy policy partners data improve experience website site agree manage "
-               "personalised analytics continue browsing browser visit necessary wir verwenden akzeptieren ablehnen einstellungen zustimmen zustimmung datenschutzerklärung nous utilisons accepter refuser "
-               "paramètres confidentialité utilizamos aceptar rechazar configuración privacidad",
-    "advert": "advertisement sponsored ad ads buy now sale offer discount free shipping save deal deals limited time today order only price click here off best cheap trial "
-              "anzeige werbung kaufen angebot rabatt gratis versand sparen publicité achetez offre promotion livraison gratuite publicidad compra oferta descuento envío",
-    "form": "name email mail address password subscribe newsletter submit send message your required enter phone sign up register account log in inbox updates latest "
-            "anmelden abonnieren passwort senden adresse absenden registrieren abonnez inscription envoyer connexion suscríbete correo contraseña enviar registrarse",
-    "comment": "reply replies posted says said wrote comment comments ago minutes hours days likes like report thanks great post agree totally lol user guest anonymous share vote "
-               "antworten kommentar kommentare schrieb stunden danke répondre commentaire commentaires merci heures responder comentario comentarios gracias horas",
-}.items()}
-
-
-def kinds_of_words() -> np.ndarray:
-    """A vector for each word bucket: which kinds of text use the word."""
-    vectors = np.zeros((BUCKETS, len(WORDS)), np.float32)
-    for kind, words in enumerate(WORDS.values()):
-        vectors[word_buckets(*flat_utf8(pa.array(words, pa.large_string())))[0], kind] = 1
-    return vectors
-
-
-PATH_SIZE, WORD_SIZE, HIDDEN = 64, len(WORDS), 16
+PATH_SIZE, WORD_SIZE, HIDDEN = 64, 3, 16
 INPUTS = PATH_SIZE + WORD_SIZE + 2
 PATH_VECTORS = np.random.default_rng(21).normal(0, 0.35, (4096, PATH_SIZE)).astype(np.float32)
-WORD_VECTORS = kinds_of_words() * 2
 
 #: Names of elements, classes and ids that hold an article, and that hold something else.
 ARTICLE = "article main content post entry story page-content article-body post-content entry-content".split()
 OTHER = ("nav menu navbar navigation header masthead topbar footer bottom copyright aside sidebar widget ad ads advert advertisement banner sponsored promo "
          "cookie consent notice alert popup form search login subscribe newsletter comments comment replies discussion respond related recommended share social "
          "breadcrumb pagination tags").split()
+TELLING = frozenset(ARTICLE + OTHER)
+#: Marks text in a box without a telling name inside one that has it: a notice within an article, say.
+INNER_BOX, BOXES = "(inner)", ("div", "section")
 ELEMENTS = frozenset("article main nav header footer aside form".split())
+#: Kinds of text in the layouts to learn from.
+KINDS = ["prose", "menu", "consent", "advert", "form", "comment"]
 
 
 def leaf_blocks(page: str) -> list[tuple[str, frozenset]]:
@@ -116,11 +93,17 @@ def leaf_blocks(page: str) -> list[tuple[str, frozenset]]:
                 close_element(name)
         elif name not in VOID:
             if name not in INLINE:
-                outer = next(n for n, _ in reversed(stack) if n not in INLINE)
-                if outer == "p" or outer == name and name in ONE_AT_A_TIME:
-                    close_element(outer)
+                parent = next(n for n, _ in reversed(stack) if n not in INLINE)
+                if parent == "p" or parent == name and name in ONE_AT_A_TIME:
+                    close_element(parent)
             names = {name, *(w for value in NAMES.findall(match[4]) for w in re.findall("[a-z]+", value.lower()))}
-            stack.append((name, stack[-1][1] if names <= stack[-1][1] else stack[-1][1] | names))
+            outer = stack[-1][1]
+            if not names.isdisjoint(TELLING):
+                stack.append((name, (outer | names) - {INNER_BOX}))
+            elif name in BOXES and not outer.isdisjoint(TELLING):
+                stack.append((name, outer | names | {INNER_BOX}))
+            else:
+                stack.append((name, outer if names <= outer else outer | names))
     if position < len(page):
         above = above if "".join(parts).strip() else stack[-1][1]
         parts.append(page[position:])
@@ -128,8 +111,53 @@ def leaf_blocks(page: str) -> list[tuple[str, frozenset]]:
     return blocks
 
 
-def block_inputs(blocks: list[tuple[str, frozenset]]) -> np.ndarray:
-    """What the network reads of each block."""
+def add_named_words(total: np.ndarray, page: str) -> None:
+    """Count the words of a page under an article's names in ``total[0]``, and those
+    under names of anything else in ``total[1]``."""
+    blocks = [(text.lower(), not names.isdisjoint(OTHER)) for text, names in leaf_blocks(page) if not names.isdisjoint(TELLING)]
+    flat, bounds = flat_utf8(pa.array([text for text, _ in blocks], pa.large_string()))
+    side = np.array([other for _, other in blocks], np.int64)
+    for a, b in row_blocks(bounds, BLOCK):
+        buckets, rows = word_buckets(flat[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a])
+        total += np.bincount(side[a + rows] * BUCKETS + buckets, minlength=2 * BUCKETS).reshape(2, BUCKETS)
+
+
+def word_vectors(named: np.ndarray, doubt: float = 5.0) -> np.ndarray:
+    """For each word bucket, how much it speaks for an article, how much against,
+    and whether it says nothing; from the counts of ``add_named_words``.
+
+    Each side counts in proportion to all its words, and words that the rarer side
+    would hold less than about ``doubt`` times say little."""
+    share = (named.sum(1, keepdims=True) + 1) / (named.sum() + 2)
+    article, other = named / share + doubt / share.min()
+    evidence = np.clip(np.log(article / other), -3, 3).astype(np.float32)
+    return np.column_stack([np.maximum(evidence, 0), np.maximum(-evidence, 0), np.abs(evidence) < 0.1]).astype(np.float32)
+
+
+def learned_words(pages: DataFrame) -> np.ndarray:
+    """Word vectors from column ``html`` of all pages. One row per bucket reaches the driver."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, BUCKETS), np.int64)
+        for batch in batches:
+            for page in batch.column(0):
+                add_named_words(total, page.as_py() or "")
+        found = np.flatnonzero(total.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), *map(pa.array, total[:, found])], ["bucket", "article", "other"])
+
+    counted = pages.select("html").mapInArrow(count, "bucket int, article long, other long")
+    rows = counted.groupBy("bucket").agg(F.sum("article").alias("article"), F.sum("other").alias("other")).toArrow()
+    named = np.zeros((2, BUCKETS), np.int64)
+    named[:, rows["bucket"].to_numpy()] = rows["article"].to_numpy(), rows["other"].to_numpy()
+    return word_vectors(named)
+
+
+#: For pages without others to learn from.
+NO_WORDS = word_vectors(np.zeros((2, BUCKETS), np.int64))
+
+
+def block_inputs(blocks: list[tuple[str, frozenset]], words: np.ndarray) -> np.ndarray:
+    """What the network reads of each block. Right under a telling name, where the
+    name is enough, it reads no words."""
     known: dict[frozenset, int] = {}
     paths = [known.setdefault(names, len(known)) for _, names in blocks]
     by_path = np.array([PATH_VECTORS[[zlib.crc32(n.encode()) % 4096 for n in names]].sum(0) if names else np.zeros(PATH_SIZE) for names in known], np.float32)
@@ -141,9 +169,11 @@ def block_inputs(blocks: list[tuple[str, frozenset]]) -> np.ndarray:
         counts = np.diff(np.r_[firsts, len(rows)])
         inputs[:, :PATH_SIZE] = by_path[paths]
         if len(rows):
-            inputs[rows[firsts], PATH_SIZE:-2] = np.add.reduceat(WORD_VECTORS[buckets], firsts, axis=0) / counts[:, None]
+            inputs[rows[firsts], PATH_SIZE:-2] = np.add.reduceat(words[buckets], firsts, axis=0) / counts[:, None]
             inputs[rows[firsts], -2] = np.log1p(counts) / 4
         inputs[:, -1] = 1
+        named = np.array([not names.isdisjoint(TELLING) and INNER_BOX not in names for names in known])
+        inputs[named[paths], PATH_SIZE:-2] = 0
     return inputs
 
 
@@ -197,16 +227,31 @@ def block_scores(params: list[np.ndarray], x: np.ndarray, back: np.ndarray) -> t
     return states @ out + shift, (states, memory1, memory2)
 
 
+def made_up_word(rng: random.Random) -> str:
+    return "".join(rng.choices("aeioubcdfghlmnrst", k=rng.randint(1, 9)))
+
+
+@lru_cache(maxsize=1)
+def made_up_language(words: int = 120) -> dict[str, list[str]]:
+    """The words that each kind of text often uses."""
+    rng = random.Random(3)
+    return {kind: [made_up_word(rng) for _ in range(words)] for kind in KINDS}
+
+
 def made_up_page(rng: random.Random) -> tuple[str, list[bool]]:
     """A layout for training: html, and whether each leaf block is of the article."""
     page, labels = [], []
-    made_up = lambda: "".join(rng.choices("aeioubcdfghlmnrst", k=rng.randint(1, 9)))
+    language, made_up = made_up_language(), lambda: made_up_word(rng)
+    # Some articles are about cookies, shops or forms, and use the words of these.
+    topic, on_topic = rng.choice(KINDS), rng.choice([0, 0, 0.3, 0.6])
 
     def say(most: int, kind: str = "prose", least: int = 1) -> str:
         """Words of a kind of text among others: half of them in prose, most in furniture."""
         own = 0.45 if kind == "prose" else rng.uniform(0.3, 0.6) if kind == "comment" else rng.uniform(0.6, 1)
-        other = lambda: rng.choice(WORDS["prose"]) if rng.random() < 0.45 else rng.choice(WORDS[rng.choice(list(WORDS))]) if rng.random() < 0.08 else made_up()
-        return " ".join(rng.choice(WORDS[kind]) if rng.random() < own else other() for _ in range(rng.randint(least, max(least, most))))
+        about = on_topic if kind == "prose" else 0
+        other = lambda: (rng.choice(language[topic]) if rng.random() < about else rng.choice(language["prose"]) if rng.random() < 0.45
+                         else rng.choice(language[rng.choice(KINDS)]) if rng.random() < 0.08 else made_up())
+        return " ".join(rng.choice(language[kind]) if rng.random() < own else other() for _ in range(rng.randint(least, max(least, most))))
 
     def leaf(tag: str, article: bool, text: str) -> None:
         page.append(f"<{tag}>" + (f"<a href='/x'>{text}</a>" if rng.random() < (0.05 if article else 0.5) else f"<b>{text}" if rng.random() < 0.1 else text) + f"</{tag}>")
@@ -223,7 +268,7 @@ def made_up_page(rng: random.Random) -> tuple[str, list[bool]]:
 
     def furniture() -> None:
         named = rng.random() < 0.6
-        kind = rng.choice([k for k in WORDS if named or k != "prose"])  # a name tells enough, whatever the words
+        kind = rng.choice([k for k in KINDS if named or k != "prose"])  # a name tells enough, whatever the words
 
         def fill() -> None:
             least = 1 if named else 3 if kind != "comment" else 6
@@ -257,7 +302,7 @@ def made_up_page(rng: random.Random) -> tuple[str, list[bool]]:
     for _ in range(rng.randint(0, 4)):
         furniture()
     if rng.random() < 0.95:
-        names = ARTICLE if rng.random() < 0.7 else []
+        names = ARTICLE if rng.random() < 0.6 else []
         box(names, article if rng.random() < 0.7 else lambda: box(names, article))
     for _ in range(rng.randint(0, 4)):
         furniture()
@@ -270,7 +315,11 @@ def trained_labeller(pages: int = 1500, steps: int = 500, seed: int = 5) -> tupl
     """Weights of the network, the same on every run."""
     rng, start = random.Random(seed), np.random.default_rng(seed)
     examples = [made_up_page(rng) for _ in range(pages)]
-    inputs = [block_inputs(leaf_blocks(page)) for page, _ in examples]
+    named = np.zeros((2, BUCKETS), np.int64)
+    for page, _ in examples:
+        add_named_words(named, page)
+    words = word_vectors(named)
+    inputs = [block_inputs(leaf_blocks(page), words * np.float32(rng.choice([0.4, 0.7, 1, 1]))) for page, _ in examples]  # other tables tell less
 
     def slopes(step: int, params: list[np.ndarray]) -> list[np.ndarray]:
         chosen = [(step * 48 + i) % pages for i in range(48)]
@@ -289,7 +338,7 @@ def trained_labeller(pages: int = 1500, steps: int = 500, seed: int = 5) -> tupl
     return tuple(np.asarray(p, np.float32) for p in minimise(params, slopes, steps, rate=0.02, decay=1e-4))
 
 
-def article_texts(pages: list[str], params: tuple[np.ndarray, ...], most: int = 20_000) -> list[str]:
+def article_texts(pages: list[str], params: tuple[np.ndarray, ...], words: np.ndarray = NO_WORDS, most: int = 20_000) -> list[str]:
     """The article of each page: its blocks by line. Pages of like length are
     labelled together, about ``most`` blocks at once."""
     blocks = [leaf_blocks(page) for page in pages]
@@ -298,7 +347,7 @@ def article_texts(pages: list[str], params: tuple[np.ndarray, ...], most: int =
     while first < len(order):
         chosen = order[first:first + max(1, most // len(blocks[order[first]]))]
         first += len(chosen)
-        inputs = block_inputs([b for i in chosen for b in blocks[i]])
+        inputs = block_inputs([b for i in chosen for b in blocks[i]], words)
         x, back, _ = both_ways(np.split(inputs, np.cumsum([len(blocks[i]) for i in chosen])[:-1]))
         scores = block_scores(list(params), x, back)[0]
         for column, i in enumerate(chosen):
@@ -306,14 +355,15 @@ def article_texts(pages: list[str], params: tuple[np.ndarray, ...], most: int =
     return texts
 
 
-def article_column(spark: SparkSession, page: Column) -> Column:
-    """Main text of a column of html; empty for null or empty html and for pages without an article."""
-    shared = spark.sparkContext.broadcast(trained_labeller())
+def article_column(spark: SparkSession, page: Column, words: np.ndarray = NO_WORDS) -> Column:
+    """Main text of a column of html; empty for null or empty html and for pages without
+    an article. ``words`` comes from ``learned_words``."""
+    shared = spark.sparkContext.broadcast((trained_labeller(), words))
 
     def batch(pages: pa.Array) -> pa.Array:
         texts = []
         for first in range(0, len(pages), 500):
-            texts += article_texts([p or "" for p in pages.slice(first, 500).to_pylist()], shared.value)
+            texts += article_texts([p or "" for p in pages.slice(first, 500).to_pylist()], *shared.value)
         return pa.array(texts, pa.string())
 
     return F.arrow_udf(batch, "string").asNondeterministic()(page)
@@ -322,5 +372,5 @@ def article_column(spark: SparkSession, page: Column) -> Column:
 def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = spark.read.parquet(table_path(tables_dir, "pages"))
-    found = pages.select("page_id", "url", article_column(spark, F.col("html")).alias("text"))
+    found = pages.select("page_id", "url", article_column(spark, F.col("html"), learned_words(pages)).alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
