@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from docfold.sources.records import HEADER_TYPE
 
+#: The header that says where in the source log a record comes from.
+POSITION_HEADER = "source-position"
+
 
 def broker_records(routed: DataFrame) -> DataFrame:
     """Records as a broker producer writes them: topic = destination, the key,
@@ -24,7 +27,7 @@ def broker_records(routed: DataFrame) -> DataFrame:
     source position so consumers can drop re-deliveries."""
     position = F.concat_ws("/", F.col("source_topic"), F.col("partition").cast("string"),
                            F.col("offset").cast("string"))
-    header = F.array(F.struct(F.lit("source-position").alias("key"),
+    header = F.array(F.struct(F.lit(POSITION_HEADER).alias("key"),
                               F.encode(position, "UTF-8").alias("value"))).cast(HEADER_TYPE)
     return routed.select(
         F.col("destination").alias("topic"), "key",
@@ -36,8 +39,8 @@ def deliver(records: DataFrame, bootstrap_servers: str, **options) -> None:
     """Produce records with Spark's Kafka sink (``topic`` column per row).
 
     Delivery is at least once: a task that Spark runs again sends its records
-    again. A consumer that has to see each one once drops the repeats by the
-    position header.
+    again. A consumer that has to see each one once reads through
+    ``delivered_once``.
     """
     (records.select("topic", "key", "value", "headers").write.format("kafka")
      .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -45,6 +48,16 @@ def deliver(records: DataFrame, bootstrap_servers: str, **options) -> None:
      .options(**options).save())
 
 
+def delivered_once(records: DataFrame) -> DataFrame:
+    """Records read back from the broker, each source position once per topic: of
+    repeats, the one with the lowest offset. Records without a position header
+    come from other producers and all stay."""
+    position = F.try_element_at(F.filter("headers", lambda h: h["key"] == POSITION_HEADER), F.lit(1))["value"]
+    own = F.when(position.isNull(), F.struct("partition", "offset"))
+    first = F.min_by(F.struct(*records.columns), F.struct("offset", "partition"))
+    return records.groupBy("topic", position.alias("_source"), own.alias("_own")).agg(first.alias("_first")).select("_first.*")
+
+
 def bulk_lines(actions: DataFrame) -> DataFrame:
     """Search-index bulk request lines for each loader action.
 

@@ -6,7 +6,7 @@ import pytest
 
 from docfold.operators.checks import split_errors
 from docfold.plans.index import shared_index_names
-from docfold.sinks.delivery import bulk_lines, requests, send_actions
+from docfold.sinks.delivery import broker_records, bulk_lines, delivered_once, requests, send_actions
 from docfold.sources.records import RECORD_COLUMNS, from_kafka
 
 
@@ -52,3 +52,16 @@ def test_broker_rows_become_records_and_split_by_error(spark):
     assert [(r.key, r.value) for r in records.orderBy("offset").collect()] == [("k", '{"a":1}'), (None, None)]
     good, bad = split_errors(records.selectExpr("*", "IF(key IS NULL, 'NO_KEY', NULL) AS error"))
     assert [r.offset for r in good.collect()] == [5] and [r.error for r in bad.collect()] == ["NO_KEY"]
+
+
+def test_repeated_deliveries_are_dropped(spark):
+    rows = [("s", 0, 1, "k", "a", False), ("s", 0, 2, "k", "b", True), ("s", 1, 2, "m", "a", False)]
+    sent = broker_records(spark.createDataFrame([("d", *r) for r in rows], "destination string, source_topic string, partition int, offset long, key string, value string, is_delete boolean"))
+    # A retry sends the first two again; two equal records of another producer have no header.
+    sent = [(r.topic, r.key, r.value, r.headers) for r in sent.collect()]
+    log = [*sent[:2], *sent, ("d", "k", "x", None), ("d", "k", "x", [])]
+    schema = "topic string, partition int, offset long, key string, value string, headers array<struct<key: string, value: binary>>"
+    received = spark.createDataFrame([(t, 0, i, k, v, h) for i, (t, k, v, h) in enumerate(log)], schema)
+    once = delivered_once(received)
+    assert once.columns == received.columns
+    assert sorted((r.offset, r.key, r.value) for r in once.collect()) == [(0, "k", "a"), (1, "k", None), (4, "m", "a"), (5, "k", "x"), (6, "k", "x")]
