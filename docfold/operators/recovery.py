recover_unroutable_changes: look only into keys with rejected records

Symptom: recovering changes that lack routing fields parsed every payload of the log three times and read the table of checked changes four more times, though only a few keys need recovery.
Evidence: on a 0.07 GB log of 651,753 records, 4,459,412 rows were read, 161 MB went through shuffles and tasks took 1,291 seconds per GB, 1,160 of them JVM CPU.
Fix: rejected records are saved first and also fill the quarantine; the search for destinations then checks only records that share a key with one of them.
Effect: at 1 GB of input CPU 1445 -> 1079 s, shuffle 1.85 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 3.09 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 5934 -> 4307 s, shuffle 11.32 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 20.65 -> 18.50 GB, longest task 51 -> 54 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1390 -> 1700 s, shuffle 1.77 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.12 GB, longest task 29 -> 40 s, peak JVM execution memory of a task 419 -> 419 MB.

@@ -15,6 +15,16 @@ from docfold.operators.ordered import DEFAULT_BLOCK, last_known_before
 SOURCE_POSITION = ["topic", "partition", "offset"]
 
 
+def related_records(records: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The part of ``records`` that says where the ``rejected`` ones among them belong:
+    all records that have a key of a rejected one, and the rejected ones without a key.
+
+    Few keys have rejected records, so most of a log needs no further look.
+    """
+    keyed = records.join(rejected.select("key").distinct(), "key", "left_semi")
+    return keyed.unionByName(rejected.where(F.col("key").isNull()).select(*records.columns))
+
+
 def checked_changes(records: DataFrame) -> DataFrame:
     """Each source position once, with the outcome of the record checks.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfold.operators.checks import ERROR, inspect_records
-from docfold.operators.recovery import SOURCE_POSITION, checked_changes, recovered_changes
+from docfold.operators.recovery import SOURCE_POSITION, checked_changes, recovered_changes, related_records
 from docfold.operators.restore import daily_changes, restore_actions
 from docfold.operators.state import ROUTED_COLUMNS, routed_changes
 from docfold.plans.checked_sql import CHECKED_CHANGES
@@ -82,11 +82,11 @@ def recover_unroutable_changes(spark: SparkSession, tables_dir: str) -> DataFram
     document's history gives. Those with one are merged into the collections along
     with all routed changes; other rejected rows stay in quarantine."""
     log = read_table(spark, tables_dir, "change_log")
-    recovered = saved(recovered_changes(saved(checked_changes(log), "checked")), "recovered")
+    rejected = saved(inspect_records(log).where(F.col("status") == ERROR).select(*log.columns, "error"), "rejected")
+    recovered = saved(recovered_changes(saved(checked_changes(related_records(log, rejected)), "checked")), "recovered")
     usable = recovered.where(F.col("destination").isNotNull())
     folder = job_folder(spark, "recovery")
     merge_collections(routed_changes(log).unionByName(usable.select(*ROUTED_COLUMNS)), f"{folder}/collections")
-    rejected = inspect_records(log).where(F.col("status") == ERROR).select(*log.columns, "error")
     write_quarantine(rejected.join(usable.select(*SOURCE_POSITION), SOURCE_POSITION, "left_anti"), f"{folder}/quarantine")
     return recovered.select(*SOURCE_POSITION, "key", "error", "destination", "is_delete", "newest")
 

@@ -13,7 +13,9 @@ from docfold.operators.merge import STATE_SCHEMA
 from docfold.operators.recovery import checked_changes, recovered_changes
 from docfold.operators.restore import daily_changes, restore_actions
 from docfold.operators.state import latest_state, routed_changes
+from docfold.plans import recovery
 from docfold.plans.roster import roster_changes
+from docfold.sinks.store import CollectionStore
 from docfold.sources.records import RECORD_SCHEMA
 
 START = dt.datetime(2026, 3, 1)
@@ -102,6 +104,29 @@ def test_recovered_changes(spark, block):
         (0, 14): ("MISSING:projectname", *none), (0, 21): ("MISSING:projectname", "p$r", False, False)}
 
 
+def test_recovery_looks_only_into_keys_with_rejected_records(spark, tmp_path, monkeypatch):
+    def value(n, project="p", **more):
+        return json.dumps({"projectname": project, "resourcename": "r", "n": n, **more})
+
+    fine = [("t", 0, o, "busy", value(o)) for o in range(100, 130)]
+    rows = [("t", 0, 1, "k", value(1)), ("t", 0, 2, "k", value(2, None)), ("t", 1, 3, "k", value(3, None)), ("t", 0, 4, "gone", value(4)),
+            ("t", 0, 5, "gone", value(5, None, __deleted="true")), ("t", 0, 6, None, value(6, None)), ("t", 0, 7, None, value(7)),
+            ("t", 0, 8, "bad", "{"), ("t", 0, 9, "none", None), ("t", 0, 10, "flag", value(10, __deleted=1))]
+    log_of(spark, [(*r, 0) for r in fine + rows + rows]).write.parquet(str(tmp_path / "change_log.parquet"))
+    tables, save = {}, recovery.saved
+    monkeypatch.setattr(recovery, "saved", lambda df, name: tables.setdefault(name, save(df, name)))
+    monkeypatch.setattr(recovery, "job_folder", lambda spark, name: str(tmp_path / name))
+    got = {(r.partition, r.offset): (r.destination, r.is_delete, r.newest) for r in recovery.recover_unroutable_changes(spark, str(tmp_path)).collect()}
+    assert got == {(0, 2): ("p$r", False, True), (1, 3): (None,) * 3, (0, 5): ("p$r", True, True), (0, 6): (None,) * 3}
+    assert {r.key for r in tables["checked"].collect()} == {"k", "gone", "bad", "flag", None}
+
+    merged = CollectionStore(spark, str(tmp_path / "recovery" / "collections")).read()
+    assert {(r.doc_key, r.version, r.document) for r in merged.collect()} == {("busy", 129, value(129)), ("k", 2, value(2, None)), ("gone", 5, None)}
+    quarantined = spark.read.parquet(str(tmp_path / "recovery" / "quarantine"))
+    assert sorted((r.offset, r.error) for r in quarantined.collect()) == sorted(2 * [
+        (3, "MISSING:projectname"), (6, "MISSING:projectname"), (8, "MALFORMED_JSON"), (10, "NOT_STRING:__deleted")])
+
+
 def test_load_differences(spark):
     schema = "name string, id long, n int, tags array<string>"
     earlier = [("a", 1, 1, []), ("b", 2, None, None), ("c", 3, 3, ["x"]), ("d", 4, None, ["x"]), ("e", 5, 5, []), ("e", 5, 5, [])]
