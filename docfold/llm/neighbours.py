op6_nearest_neighbours: search for several queries at a time

Symptom: the search for nearest neighbours spent nearly all its time in Python, about 3 ms for each query and block of 13,000 vectors.
Evidence: a profile of one block showed most of it in copying the vectors of the visited leaves anew for every query; on 51,282 embeddings (0.02 GB) tasks took 1,492 seconds per GB, 1,290 of them Python CPU.
Fix: queries are searched 64 at a time, and those that reach a leaf in the same round share one matrix product with its vectors, which are no longer copied. Each query still takes leaves in its own order and stops by the same test.
Effect: at 0.6 GB of input CPU 262 -> 263 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 5950 -> 2367 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 488 -> 157 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 0.6 GB of input CPU 206 -> 160 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 from docfold.sources.tables import table_path
 
 PROJECTED, LEAF = 8, 64
+# Queries searched at a time; their scores take about 8 MB in a block of 16,384 vectors.
+TOGETHER = 64
 FOUND = "query_id long, vec_id long, score double"
 
 
-def chance_below(ratio: np.ndarray | float) -> float:
+def chance_below(ratio: np.ndarray) -> np.ndarray:
     """Distribution function of chi-square with ``PROJECTED`` degrees of freedom."""
-    half = ratio / 2
-    return 1 - math.exp(-half) * sum(half ** i / math.factorial(i) for i in range(PROJECTED // 2)) if half < 700 else 1.0
+    half = np.minimum(ratio / 2, 700)
+    return 1 - np.exp(-half) * sum(half ** i / math.factorial(i) for i in range(PROJECTED // 2))
 
 
 def kd_leaves(points: np.ndarray) -> list[np.ndarray]:
@@ -62,31 +64,50 @@ class Block:
         leaves = kd_leaves(points)
         self.rows = np.concatenate(leaves)
         self.vectors = vectors[self.rows]
-        self.ends = np.cumsum([len(leaf) for leaf in leaves])
+        self.starts = np.cumsum([0] + [len(leaf) for leaf in leaves])
         self.low = np.array([points[leaf].min(0) for leaf in leaves])
         self.high = np.array([points[leaf].max(0) for leaf in leaves])
         self.k = k
 
-    def search(self, own_id: int, query: np.ndarray, confidence: float) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` nearest found, the query's own id left out."""
-        scale = self.longest / math.sqrt((query ** 2).sum())
-        at = query @ self.axes[:-1] * scale
-        gaps = (np.maximum(np.maximum(self.low - at, at - self.high), 0) ** 2).sum(1)
-        order, done, step = np.argsort(gaps, kind="stable"), 0, 8
-        places, scores = np.zeros(0, int), np.zeros(0)
-        while done < len(order):
-            leaves = order[done:done + step]
-            new = np.concatenate([np.arange(self.ends[i - 1] if i else 0, self.ends[i]) for i in leaves])
-            places, scores = np.r_[places, new], np.r_[scores, self.vectors[new] @ query]
-            if len(scores) > self.k + 1:
-                least = np.partition(scores, -self.k - 1)[-self.k - 1]
-                best = scores >= least - 1e-9 * abs(least)  # ties stay
-                places, scores = places[best], scores[best]
+    def search(self, queries: np.ndarray, confidence: float) -> list[np.ndarray]:
+        """For each query the places of the best ``k + 1`` vectors found, and of those that tie with them.
+
+        Each query takes leaves in its own order and stops by itself. Those that reach
+        a leaf in the same round share one matrix product with its vectors.
+        """
+        scale = self.longest / np.sqrt((queries ** 2).sum(1))
+        at = (queries @ self.axes[:-1] * scale[:, None])[:, None]
+        gaps = (np.maximum(np.maximum(self.low - at, at - self.high), 0) ** 2).sum(2)
+        order = np.argsort(gaps, axis=1, kind="stable")
+        scores = np.full((*order.shape, np.diff(self.starts).max()), -np.inf)  # by query and leaf, in the order of its search
+        best = np.full((len(queries), self.k + 1), -np.inf)
+        going, done, step = np.arange(len(queries)), 0, 8
+        while len(going):
+            leaves = order[going, done:done + step]
+            visits = np.argsort(leaves, axis=None)
+            reached, first = np.unique(leaves.ravel()[visits], return_index=True)
+            for leaf, own_visits in zip(reached, np.split(visits, first[1:])):
+                row, turn = np.divmod(own_visits, leaves.shape[1])
+                own = self.vectors[self.starts[leaf]:self.starts[leaf + 1]]
+                scores[going[row], done + turn, :len(own)] = queries[going[row]] @ own.T
+            for i in going:
+                seen = np.append(best[i], scores[i, done:done + step])
+                best[i] = np.partition(seen, -self.k - 1)[-self.k - 1:]
             done, step = done + step, step * 2
-            if len(scores) > self.k and done < len(order):
-                distance = 2 * self.longest ** 2 - 2 * scale * scores.min()
-                if gaps[order[done]] > 0 and (distance <= 0 or chance_below(gaps[order[done]] / distance) >= confidence):
-                    break
+            if done >= order.shape[1]:
+                break
+            least, gap = best[going].min(1), gaps[going, order[going, done]]
+            distance = 2 * self.longest ** 2 - 2 * scale[going] * least
+            ratio = np.divide(gap, distance, out=np.full(len(gap), np.inf), where=distance > 0)
+            going = going[(least == -np.inf) | (gap == 0) | (chance_below(ratio) < confidence)]
+        found = []
+        for own_order, own_scores, least in zip(order, scores, best.min(1)):
+            turn, place = np.nonzero((own_scores >= least - 1e-9 * abs(least)) & (own_scores > -np.inf))
+            found.append(self.starts[own_order[turn]] + place)
+        return found
+
+    def nearest(self, own_id: int, query: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the ``k`` nearest at these places, the query's own id left out."""
         copies = [self.copies[self.rows[p]] for p in places]
         # Summed alike for every row, so that equal vectors have equal scores.
         exact = np.repeat((self.vectors[places] * query).sum(1), [len(c) for c in copies])
@@ -105,9 +126,13 @@ def search_block(rows: pa.Table, k: int, confidence: float) -> pa.Table:
     found = []
     if len(queries) and not is_query.all():
         block = Block(ids[~is_query], vectors[~is_query], k)
-        for query, vector in zip(queries.tolist(), vectors[is_query][first].astype(np.float64)):
-            near, scores = block.search(query, vector, confidence)
-            found.append((np.full(len(near), query), near, scores))
+        rows_asked = np.flatnonzero(is_query)[first]
+        for start in range(0, len(queries), TOGETHER):
+            batch = slice(start, start + TOGETHER)
+            asked = vectors[rows_asked[batch]].astype(np.float64)
+            for query, vector, places in zip(queries[batch].tolist(), asked, block.search(asked, confidence)):
+                near, scores = block.nearest(query, vector, places)
+                found.append((np.full(len(near), query), near, scores))
     columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, int), np.zeros(0, int), np.zeros(0)]
     return pa.table(columns, ["query_id", "vec_id", "score"])
 

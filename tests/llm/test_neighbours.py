@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from docfold.llm.neighbours import embedding_neighbours, nearest_neighbours
+from docfold.llm.neighbours import Block, embedding_neighbours, nearest_neighbours
 
 
 def exact(ids, vectors, query, k):
@@ -37,6 +37,19 @@ def test_copies_ties_and_odd_rows(spark):
         assert found == {i: exact(ids, known, i, 10) for i in range(40)}
 
 
+def test_queries_searched_together_find_what_each_finds_alone():
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(30, 16)) * 4
+    vectors = (centres[rng.integers(0, 30, 3000)] + rng.normal(size=(3000, 16)) * rng.random((3000, 1))).astype(np.float32)
+    vectors[100:110] = vectors[0]
+    for rows, k in ((3000, 10), (3000, 1), (5, 10)):
+        block, queries = Block(np.arange(rows), vectors[:rows], k), vectors[:50].astype(np.float64)
+        for confidence in (0.5, 0.97, 1.0):
+            alone = [block.search(query[None], confidence)[0] for query in queries]
+            for one, places in zip(alone, block.search(queries, confidence)):
+                assert sorted(one) == sorted(places) and len(places) >= min(k + 1, len(block.rows))
+
+
 def test_few_or_no_rows(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in nearest_neighbours(table, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 0.5)]
