@@ -65,9 +65,11 @@ def daily_changes(stored: DataFrame, changes: DataFrame, block_size: int = 1 <<
     day undoes give no row. Each key has one row per day at most before days are
     compared, so a key with very many changes is never whole in one task.
     """
-    days = number_changes(changes, {}, block_size).groupBy(*KEYS, utc_date(F.col("valid_from")).alias("day")).agg(F.max(_change()).alias("_last"))
-    last = F.col("_last")
-    newer = days.join(_stored_documents(stored), KEYS, "left").where(_counts(last)).select(
+    numbered = number_changes(changes, {}, block_size).withColumn("day", utc_date(F.col("valid_from")))
+    # The last change of a day is the one that the next change replaces on another day, or never.
+    ends = numbered.where(F.coalesce(utc_date(F.col("valid_to")) != F.col("day"), F.lit(True)))
+    last = _change()
+    newer = ends.join(_stored_documents(stored), KEYS, "left").where(_counts(last)).select(
         "day", *KEYS, last["offset"].alias("version"), _document(last).alias("_after"), "_stored")
     previous = F.lag(F.struct("_after")).over(Window.partitionBy(*KEYS).orderBy("day"))
     compared = newer.withColumn("_previous", previous).withColumn(

@@ -77,6 +77,13 @@ def test_daily_changes(history, block):
     assert len(got) == len(expected) > 10 and set(got) == expected
 
 
+def test_daily_changes_pick_the_last_change_without_grouping_texts(history):
+    _, _, changes, state = history
+    plan = daily_changes(state, changes)._jdf.queryExecution().sparkPlan().toString().splitlines()
+    groupings = [line for line in plan if "Aggregate(" in line]
+    assert groupings and not [line for line in groupings if "value#" in line]
+
+
 @pytest.mark.parametrize("block", [2, 1 << 20])
 def test_recovered_changes(spark, block):
     def value(project="p", resource="r", **more):
